@@ -96,8 +96,8 @@ def check_city_day(city_day: DataFrame, min_days: int = S.MIN_LABELLED_DAYS) ->
 def check_consecutive(df: DataFrame, entity: str = "city_id", date: str = "date") -> int:
     """Number of rows whose date is not the day after the entity's previous row."""
     w = Window.partitionBy(entity).orderBy(date)
-    gap = F.datediff(F.col(date), F.lag(date).over(w))
-    return df.select(F.count_if(gap.isNotNull() & (gap != 1)).alias("n")).first()["n"]
+    gaps = df.select(F.datediff(F.col(date), F.lag(date).over(w)).alias("_gap"))
+    return gaps.select(F.count_if(F.col("_gap").isNotNull() & (F.col("_gap") != 1)).alias("n")).first()["n"]
 
 
 def check_features(features: DataFrame) -> DataFrame:

@@ -68,9 +68,9 @@ def daily_grid(series: DataFrame) -> DataFrame:
     Each row expands to itself plus the missing days up to the city's next row; identity
     columns are kept on added rows and every measure is null there.
     """
-    nxt = F.lead("date").over(SERIES)
-    upto = F.coalesce(F.date_sub(nxt, 1), F.col("date"))
-    expanded = series.select("*", F.explode(F.sequence(F.col("date"), upto)).alias("_day"))
+    with_next = series.withColumn("_next", F.lead("date").over(SERIES))
+    upto = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("date"))
+    expanded = with_next.select("*", F.explode(F.sequence(F.col("date"), upto)).alias("_day"))
     original = F.col("_day") == F.col("date")
     return expanded.select(
         "city_id", "city", "state", F.col("_day").alias("date"),
