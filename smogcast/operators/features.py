@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
 from smogcast.functions.calendar import calendar_columns
-from smogcast.operators.series import SERIES
+from smogcast.operators.series import series_window
 
 FEATURE_COLUMNS = (
     ("city_id", "city", "state", "date", "aqi", "aqi_bucket", "season")
@@ -25,7 +25,7 @@ FEATURE_COLUMNS = (
 
 
 def _rolling(stat: str, w: int) -> Column:
-    frame = SERIES.rowsBetween(1 - w, 0)
+    frame = series_window().rowsBetween(1 - w, 0)
     full = F.count("aqi").over(frame) == w
     value = F.avg("aqi") if stat == "mean" else F.stddev_samp("aqi")
     return F.when(full, value.over(frame))
@@ -35,11 +35,11 @@ def add_features(city_day: DataFrame) -> DataFrame:
     """Every feature column on every city-day row, before rows with gaps are dropped."""
     cal = calendar_columns("date")
     cols = {
-        "target_aqi": F.lead("aqi", 1).over(SERIES),
-        "target_bucket": F.lead("aqi_bucket", 1).over(SERIES),
+        "target_aqi": F.lead("aqi", 1).over(series_window()),
+        "target_bucket": F.lead("aqi_bucket", 1).over(series_window()),
     }
     for k in S.LAGS:
-        cols[f"aqi_lag_{k}"] = F.lag("aqi", k).over(SERIES)
+        cols[f"aqi_lag_{k}"] = F.lag("aqi", k).over(series_window())
     for w in S.ROLLING_WINDOWS:
         for stat in ("mean", "std"):
             cols[f"aqi_roll_{stat}_{w}"] = _rolling(stat, w)

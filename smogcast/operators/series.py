@@ -20,7 +20,9 @@ from smogcast.functions.aqi import with_aqi
 CITY_DAY_COLUMNS = ("city_id", "city", "state", "date") + S.MODELLED_POLLUTANTS + ("aqi", "aqi_bucket")
 MEASURES = S.MODELLED_POLLUTANTS + ("aqi", "aqi_bucket")
 
-SERIES = Window.partitionBy("city_id").orderBy("date")
+def series_window():
+    """Each city's rows in date order (the window every series column shares)."""
+    return Window.partitionBy("city_id").orderBy("date")
 
 
 def city_id(city: Column | str = "city", state: Column | str = "state") -> Column:
@@ -68,7 +70,7 @@ def daily_grid(series: DataFrame) -> DataFrame:
     Each row expands to itself plus the missing days up to the city's next row; identity
     columns are kept on added rows and every measure is null there.
     """
-    with_next = series.withColumn("_next", F.lead("date").over(SERIES))
+    with_next = series.withColumn("_next", F.lead("date").over(series_window()))
     upto = F.coalesce(F.date_sub(F.col("_next"), 1), F.col("date"))
     expanded = with_next.select("*", F.explode(F.sequence(F.col("date"), upto)).alias("_day"))
     original = F.col("_day") == F.col("date")
@@ -84,7 +86,7 @@ def carry_forward(grid: DataFrame, limit: int = S.FILL_LIMIT_DAYS, columns=S.MOD
     The first ``limit`` days of any gap are filled, long gaps included; AQI and category are
     never filled, and not recomputed.
     """
-    w = SERIES.rowsBetween(-limit, 0)
+    w = series_window().rowsBetween(-limit, 0)
     filled = {c: F.last(c, ignorenulls=True).over(w).alias(c) for c in columns}
     return grid.select(*[filled.get(c, F.col(c)) for c in grid.columns])
 
