@@ -139,6 +139,10 @@ class Stages:
     def features(self) -> DataFrame:
         return self._get("features", lambda: features_job(self.city_day()))
 
+    def derived(self, name: str, build) -> DataFrame:
+        """A table derived from the stages (such as a leaderboard), built and written once."""
+        return self._get(name, build)
+
     def _get(self, name: str, build) -> DataFrame:
         table = self._built.get(name)
         if table is None:
