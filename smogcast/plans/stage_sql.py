@@ -111,6 +111,11 @@ daily_values AS (
   FROM hourly_rolled GROUP BY city, state, station, date
 )""" + aqi_ctes("station_day", "daily_values", f"city, state, station, date, {_P12}, {_N_COLS}")
 
+_BOTH_SOURCES = "SELECT * FROM conformed_readings UNION ALL SELECT * FROM conformed_files"
+assert _BOTH_SOURCES in STATION_DAY_CTE
+# The station-day table built from delivered readings alone (no legacy station files).
+STATION_DAY_READINGS_CTE = STATION_DAY_CTE.replace(_BOTH_SOURCES, "SELECT * FROM conformed_readings")
+
 CITY_DAY_CTE = STATION_DAY_CTE + f""",
 pooled_values AS (
   SELECT city, state, date, {', '.join(f'avg({p}) AS {p}' for p in S.MODELLED_POLLUTANTS)}
