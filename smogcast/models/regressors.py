@@ -8,8 +8,9 @@ conversions below make each fit minimise exactly the stated objective:
 * elastic net ``(1/2n)Σ(...)² + αρ‖w‖₁ + α(1−ρ)/2 ‖w‖²`` →
   ``regParam = λ = αρ + α(1−ρ)σy``, ``elasticNetParam = αρ / λ``;
 
-all with ``standardization=False`` (inputs are already scaled). σy is the population
-standard deviation of the training target, recomputed for every training set.
+all with ``standardization=False`` (inputs are already scaled). σy is the standard deviation
+of the training target (population for ridge's normal equations, sample for the
+quasi-Newton elastic-net path, as MLlib scales each), recomputed for every training set.
 """
 
 from __future__ import annotations
@@ -76,7 +77,9 @@ def fit_lasso(train: DataFrame, prep: Preparation | None = None, alpha: float =
 
 def fit_elastic_net(train: DataFrame, prep: Preparation | None = None, alpha: float = 1.0, l1_ratio: float = 0.5,
                     **_) -> Fitted:
-    _, sy = _label_stats(train)
+    # The quasi-Newton path scales the L2 term by the label's sample standard deviation
+    # (the normal-equation path used by ridge uses the population one).
+    sy = float(train.agg(F.stddev_samp(TARGET)).first()[0] or 0.0)
     lam = alpha * l1_ratio + alpha * (1 - l1_ratio) * sy
     en = alpha * l1_ratio / lam if lam else 0.0
     est = LinearRegression(regParam=lam, elasticNetParam=en, standardization=False, solver="l-bfgs",
