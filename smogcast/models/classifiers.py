@@ -5,8 +5,8 @@ Every classifier maps the categories present in its training rows to contiguous
 renumber the others. Optional balanced weights ``n / (k * count)`` are recomputed from each
 training set.
 
-* logistic: MLlib multinomial logistic regression; ``Σ w·(−log p) + ½‖W‖²/C`` is MLlib's
-  objective times ``Σw`` when ``regParam = 1 / (C Σw)`` and ``standardization=False``.
+* logistic: multinomial logistic regression, ``C Σ w·(−log p) + ½‖W‖²``, solved by Newton
+  steps over partition sums (a handful of passes, converged to the unique probabilities).
 * Gaussian naive Bayes: per-class means and population variances from one Spark aggregate,
   with variance smoothing of 1e-9 × the largest input variance; scored by column expressions.
 * linear SVM: one-vs-rest squared hinge with a penalised intercept, solved by Newton steps
@@ -23,7 +23,6 @@ import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
-    LogisticRegression,
     OneVsRest,
     RandomForestClassifier,
 )
@@ -82,20 +81,108 @@ def _fit_mllib(name: str, estimator, train: DataFrame, prep, balanced: bool, wei
                   extra={"balanced": bool(weights), "counts": counts})
 
 
+def _softmax_pass(coef: np.ndarray, intercept: np.ndarray):
+    """Per partition: weighted log-loss, its gradient and Hessian for the given parameters."""
+    k, d = coef.shape
+    dim = k * (d + 1)
+
+    def run(batches):
+        loss, grad, hess = 0.0, np.zeros(dim), np.zeros((dim, dim))
+        for b in batches:
+            if len(b) == 0:
+                continue
+            x = np.vstack(b["_x"].to_numpy())
+            xt = np.hstack([x, np.ones((x.shape[0], 1))])
+            w = b["weight"].to_numpy().astype(float)
+            y = np.eye(k)[b["label"].to_numpy().astype(int)]
+            z = x @ coef.T + intercept
+            z -= z.max(axis=1, keepdims=True)
+            p = np.exp(z)
+            p /= p.sum(axis=1, keepdims=True)
+            loss += -(w * np.log(np.maximum((p * y).sum(axis=1), 1e-300))).sum()
+            r = (p - y) * w[:, None]
+            grad += (r.T @ xt).ravel()
+            for a in range(k):
+                for c in range(a, k):
+                    s = w * p[:, a] * ((1.0 if a == c else 0.0) - p[:, c])
+                    block = (xt * s[:, None]).T @ xt
+                    hess[a * (d + 1):(a + 1) * (d + 1), c * (d + 1):(c + 1) * (d + 1)] += block
+                    if c != a:
+                        hess[c * (d + 1):(c + 1) * (d + 1), a * (d + 1):(a + 1) * (d + 1)] += block.T
+        yield pd.DataFrame({"loss": [loss], "grad": [grad.tolist()], "hess": [hess.ravel().tolist()]})
+    return run
+
+
 def fit_logistic(train: DataFrame, prep: Preparation | None = None, balanced: bool = True, c: float = 1.0,
-                 **_) -> Fitted:
+                 max_iter: int = 100, tol: float = 1e-12, **_) -> Fitted:
+    """Multinomial logistic regression over the categories present in training.
+
+    Minimises ``C Σ w·(−log p(y | x)) + ½‖W‖²`` (intercepts not penalised) by Newton steps:
+    each step is one pass in which every partition sums its loss, gradient and Hessian with
+    NumPy; the small system (categories × inputs) is solved on the driver. Probabilities are
+    unique; intercepts are kept centred.
+    """
     prep, classes, weights, counts, x = _setup(train, prep, balanced)
-    total_weight = sum(weights[o] * counts[o] for o in counts) if weights else float(sum(counts.values()))
-    est = LogisticRegression(family="multinomial", regParam=1.0 / (c * total_weight), elasticNetParam=0.0,
-                             standardization=False, fitIntercept=True, maxIter=1000, tol=1e-10,
-                             featuresCol="features", labelCol="label")
-    if weights:
-        est = est.setWeightCol("weight")
-    if len(classes) < 2:
-        est = est.setFamily("auto")
-    model = est.fit(x)
-    return Fitted("clf_logistic", "classification", prep, model, classes, _predict_mllib,
-                  extra={"balanced": bool(weights), "counts": counts})
+    k, d = len(classes), len(prep.columns)
+    rows = prep.transform(train, as_array="_x").select(
+        "_x", label_index(classes).cast("int").alias("label"), weight_column(weights).alias("weight")).persist()
+    schema = "loss double, grad array<double>, hess array<double>"
+    dim = k * (d + 1)
+    penal = np.ones((k, d + 1))
+    penal[:, -1] = 0.0
+    penal = penal.ravel()
+
+    def evaluate(theta):
+        t = theta.reshape(k, d + 1)
+        parts = rows.mapInPandas(_softmax_pass(t[:, :-1], t[:, -1]), schema).collect()
+        loss = sum(p["loss"] for p in parts)
+        grad = np.sum([np.array(p["grad"]) for p in parts], axis=0)
+        hess = np.sum([np.array(p["hess"]).reshape(dim, dim) for p in parts], axis=0)
+        obj = c * loss + 0.5 * float((penal * theta * theta).sum())
+        return obj, c * grad + penal * theta, c * hess + np.diag(penal)
+
+    theta = np.zeros(dim)
+    try:
+        obj, grad, hess = evaluate(theta)
+        for _ in range(max_iter):
+            step = np.linalg.lstsq(hess, grad, rcond=None)[0]
+            t = 1.0
+            for _ls in range(30):
+                cand = theta - t * step
+                new_obj, new_grad, new_hess = evaluate(cand)
+                if new_obj <= obj + 1e-12 * max(1.0, abs(obj)):
+                    break
+                t /= 2
+            done = abs(obj - new_obj) <= tol * max(1.0, abs(obj)) or np.abs(t * step).max() < 1e-12
+            theta, obj, grad, hess = cand, new_obj, new_grad, new_hess
+            if done:
+                break
+    finally:
+        rows.unpersist()
+    t = theta.reshape(k, d + 1)
+    icpt = t[:, -1] - t[:, -1].mean()
+    model = {"coef": t[:, :-1].tolist(), "intercept": icpt.tolist()}
+    return Fitted("clf_logistic", "classification", prep, model, classes, _predict_softmax,
+                  extra={"balanced": bool(weights), "counts": counts, "objective": obj})
+
+
+def _predict_softmax(fitted: Fitted, df: DataFrame) -> DataFrame:
+    x = fitted.prep.transform(df, as_array="_x").drop("features")
+    scores = []
+    for wc, b in zip(fitted.model["coef"], fitted.model["intercept"]):
+        s = F.lit(float(b))
+        for j, v in enumerate(wc):
+            s = s + F.col("_x")[j] * F.lit(float(v))
+        scores.append(s)
+    out = x.withColumn("_z", F.array(*scores))
+    out = out.withColumn("_m", F.array_max("_z"))
+    out = out.withColumn("_e", F.transform("_z", lambda z: F.exp(z - F.col("_m"))))
+    total = F.aggregate("_e", F.lit(0.0), lambda a, e: a + e)
+    p_sev = F.lit(0.0)
+    if SEVERE in fitted.classes:
+        p_sev = F.col("_e")[fitted.classes.index(SEVERE)] / total
+    out = out.withColumn("p_severe", p_sev).withColumn("_idx", _argmax_first([F.col("_z")[i] for i in range(len(scores))]))
+    return _decode(fitted, out, "_idx").drop("_x", "_z", "_m", "_e", "_idx")
 
 
 def fit_tree(train: DataFrame, prep: Preparation | None = None, balanced: bool = True, seed: int = S.SEED,

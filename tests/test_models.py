@@ -191,16 +191,16 @@ def test_logistic_is_optimal(spark, split):
     idx = np.array([classes.index(S.CATEGORIES.index(c)) for c in labels])
     counts = np.bincount(idx, minlength=len(classes))
     w = len(idx) / (len(classes) * counts)[idx]
-    coef = fitted.model.coefficientMatrix.toArray()
-    icpt = fitted.model.interceptVector.toArray()
+    coef = np.array(fitted.model["coef"])
+    icpt = np.array(fitted.model["intercept"])
     z = x @ coef.T + icpt
     p = np.exp(z - z.max(axis=1, keepdims=True))
     p /= p.sum(axis=1, keepdims=True)
     y = np.eye(len(classes))[idx]
     grad_w = ((p - y) * w[:, None]).T @ x + coef
     grad_b = ((p - y) * w[:, None]).sum(axis=0)
-    assert np.abs(grad_w).max() < 1e-3 * max(1.0, np.abs(coef).max()) * len(x) ** 0.5
-    assert np.abs(grad_b).max() < 1e-2
+    assert np.abs(grad_w).max() < 1e-6 * len(x)
+    assert np.abs(grad_b).max() < 1e-6 * len(x)
     out = fitted.predict(test).select("predicted_bucket", "p_severe").collect()
     assert all(r["predicted_bucket"] in S.CATEGORIES for r in out)
     assert all(0.0 <= r["p_severe"] <= 1.0 for r in out)
