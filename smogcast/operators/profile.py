@@ -208,32 +208,38 @@ def stations_per_city(eligible: DataFrame, key: str = "city") -> DataFrame:
     return g.select(key, "stations", (F.col("stations") > 1).alias("multi_station"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS, pairs_per_pass: int = 91) -> DataFrame:
     """All ordered pairs (a, b): Pearson r over rows where both are non-null, and that row count.
 
-    One aggregate pass computes the co-moments of every unordered pair; the matrix is
-    mirrored from them, so r(a, b) = r(b, a) exactly and r(a, a) is 1 (or null).
+    The co-moments of all unordered pairs come from one aggregate pass (or several passes of
+    ``pairs_per_pass`` pairs); the matrix is mirrored from them, so r(a, b) = r(b, a) exactly
+    and r(a, a) is 1 (or null).
     """
     cols = list(columns)
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            tag = f"{i}_{cols.index(b)}"
-            aggs.append(F.regr_count(F.col(b), F.col(a)).alias(f"n_{tag}"))
-            if a == b:
-                aggs.append(F.regr_sxx(F.col(a), F.col(a)).alias(f"r_{tag}"))
-            else:
-                aggs.append(pearson(a, b).alias(f"r_{tag}"))
-    row = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).agg(*aggs)
-    parts = []
+    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+    stats: dict[tuple[int, int], tuple] = {}
+    for start in range(0, len(pairs), pairs_per_pass):
+        chunk = pairs[start:start + pairs_per_pass]
+        aggs = []
+        for i, j in chunk:
+            a, b = cols[i], cols[j]
+            aggs.append(F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"))
+            aggs.append((F.regr_sxx(F.col(a), F.col(a)) if i == j else pearson(a, b)).alias(f"r_{i}_{j}"))
+        row = x.agg(*aggs).first()
+        for i, j in chunk:
+            stats[(i, j)] = (row[f"n_{i}_{j}"], row[f"r_{i}_{j}"])
+    out = []
     for i, a in enumerate(cols):
         for j, b in enumerate(cols):
-            lo, hi = min(i, j), max(i, j)
-            tag = f"{lo}_{hi}"
-            n = F.col(f"n_{tag}")
-            r = F.when((n >= 2) & (F.col(f"r_{tag}") > 0), F.lit(1.0)) if i == j else F.when(n >= 2, F.col(f"r_{tag}"))
-            parts.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"), n.cast("bigint").alias("n")))
-    return row.select(F.explode(F.array(*parts)).alias("p")).select("p.*")
+            n, r = stats[(min(i, j), max(i, j))]
+            n = int(n or 0)
+            if i == j:
+                value = 1.0 if n >= 2 and r is not None and r > 0 else None
+            else:
+                value = r if n >= 2 else None
+            out.append((a, b, value, n))
+    return df.sparkSession.createDataFrame(out, "a string, b string, r double, n bigint")
 
 
 def aqi_drivers(matrix: DataFrame) -> DataFrame:
