@@ -43,14 +43,13 @@ def classification_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
             for b in settings:
                 cands.append(SEL.Candidate(f"{name}|{b}", name, {"balanced": b}))
         res = SEL.cross_validate(train, cands)
-        for r in list(res):
-            name, b = r["label"].split("|")
-            if name in roster.NEVER_WEIGHTED:
-                res.append({**r, "label": f"{name}|False"})
         board = SEL.summarize(spark, res, SEL.CLASSIFICATION_METRICS)
         parts = F.split("label", r"\|")
         board = board.select(parts[0].alias("model"), (parts[1] == "True").alias("balanced"),
                              "cv_weighted_f1", "cv_macro_f1", "cv_severe_recall", "fit_seconds")
+        # Unweighted models were fitted once; their unbalanced row is the same row.
+        copies = board.where(F.col("model").isin(*sorted(roster.NEVER_WEIGHTED))).withColumn("balanced", F.lit(False))
+        board = board.unionByName(copies)
         return materialize(board, "classification_leaderboard")
     return Stages(spark, data_dir).derived("classification_leaderboard", build).orderBy(
         F.col("cv_weighted_f1").desc(), "model", "balanced")
