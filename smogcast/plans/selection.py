@@ -144,3 +144,32 @@ def regression_boost_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def classification_boost_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 seeded settings of 108 for the balanced boosted classifier, by cross-validated macro F1."""
     return boost_search(spark, data_dir, "classification", 10)
+
+
+def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tuned against default settings, per tuned model and metric, from the grid searches.
+
+    For the ridge penalty (default alpha 1) and the balanced logistic inverse penalty
+    (default C 1): the cross-validated metric at the default and at the best setting, the
+    lift (improvement, positive when tuning helps), and for the tuned regressor its hold-out
+    score after refitting on all training rows.
+    """
+    train, test = _parts(spark, data_dir)
+    rows = []
+    searches = [
+        ("reg_ridge", "alpha", S.RIDGE_ALPHAS, "mae", False, {}, (("mae", False), ("rmse", False), ("r2", True))),
+        ("clf_logistic", "c", S.LOGISTIC_CS, "macro_f1", True, {"balanced": True},
+         (("macro_f1", True), ("weighted_f1", True), ("severe_recall", True))),
+    ]
+    for model, param, grid, metric, maximize, fixed, reported in searches:
+        summary, best, refit = SEL.grid_search(train, model, param, grid, metric, maximize, fixed=fixed)
+        by_value = {s["value"]: s for s in summary}
+        default, tuned = by_value[1.0], by_value[best]
+        holdout = SEL.score(refit, test) if refit.task == "regression" else {}
+        for m, higher_better in reported:
+            lift = None
+            if default[m] is not None and tuned[m] is not None:
+                lift = tuned[m] - default[m] if higher_better else default[m] - tuned[m]
+            rows.append((model, f"{param}={best!r}", m, default[m], tuned[m], lift, holdout.get(m)))
+    return spark.createDataFrame(rows, "model string, setting string, metric string, untuned_cv double, "
+                                       "tuned_cv double, lift double, holdout double")
