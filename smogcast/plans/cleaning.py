@@ -26,7 +26,7 @@ def features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _steps(spark: SparkSession, data_dir: str):
-    return city_day_steps(Stages(spark, data_dir).station_day())
+    return city_day_steps(Stages(spark, data_dir).station_day_since())
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +86,7 @@ def drop_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and cities after each cleaning, feature and split step."""
     st = Stages(spark, data_dir)
-    return audits.stage_funnel(st.station_day(), city_day_steps(st.station_day()), st.features())
+    return audits.stage_funnel(st.station_day(), city_day_steps(st.station_day_since()), st.features())
 
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:

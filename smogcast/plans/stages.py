@@ -131,10 +131,21 @@ class Stages:
         return self._get("hourly", lambda: hourly_job(self.spark, self.data_dir))
 
     def station_day(self) -> DataFrame:
-        return self._get("station_day", lambda: station_day_job(self.hourly()))
+        def build():
+            path = new_table_path(self.spark, "station_day")
+            self._built["station_day_path"] = path
+            return station_day_job(self.hourly(), out=path)
+        return self._get("station_day", build)
+
+    def station_day_since(self, start=S.START_DATE) -> DataFrame:
+        """Station-days from ``start`` on, read with a partition filter on the year folders."""
+        self.station_day()
+        path = self._built["station_day_path"]
+        table = self.spark.read.parquet(path).where(F.col("year") >= start.year).drop("year")
+        return table.where(F.col("date") >= F.lit(start))
 
     def city_day(self) -> DataFrame:
-        return self._get("city_day", lambda: city_day_job(self.station_day()))
+        return self._get("city_day", lambda: city_day_job(self.station_day_since()))
 
     def features(self) -> DataFrame:
         return self._get("features", lambda: features_job(self.city_day()))

@@ -24,7 +24,7 @@ def test_stage_plans_have_no_python_and_partitioned_windows(spark, sf001):
     st = Stages(spark, sf001)
     stages = {
         "station_day": build_station_day(st.hourly()),
-        "city_day": city_day_steps(st.station_day()).city_day,
+        "city_day": city_day_steps(st.station_day_since()).city_day,
         "features": add_features(st.city_day()),
     }
     for name, df in stages.items():
@@ -36,7 +36,8 @@ def test_stage_plans_have_no_python_and_partitioned_windows(spark, sf001):
 def test_scan_is_pruned_and_filtered(spark, sf001):
 
 
-    steps = city_day_steps(Stages(spark, sf001).station_day())
+    steps = city_day_steps(Stages(spark, sf001).station_day_since())
     plan = _plan(steps.from_start.select("station", "date", "pm25"))
-    assert "PartitionFilters" in plan and "ReadSchema: struct<station:string,date:date,pm25:double>" in plan
+    assert re.search(r"PartitionFilters: \[[^\]]*year[^\]]*2018", plan), plan
+    assert "ReadSchema: struct<station:string,date:date,pm25:double>" in plan
 
