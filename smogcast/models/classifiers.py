@@ -41,7 +41,7 @@ from smogcast.models.base import (
     weight_column,
 )
 from smogcast.models.prep import Preparation, fit_preparation
-from smogcast.models.regressors import FOREST_MAX_BINS, TREE_MAX_BINS, TREE_MAX_DEPTH
+from smogcast.models.regressors import BOOST_MAX_BINS, FOREST_MAX_BINS, TREE_MAX_BINS, TREE_MAX_DEPTH
 
 SEVERE = len(S.CATEGORIES) - 1
 
@@ -207,7 +207,7 @@ def _one_vs_rest_boost(name: str, train: DataFrame, prep, balanced: bool, seed:
                        depth: int, min_rows: int = 1, subsample: float = 1.0) -> Fitted:
     prep, classes, weights, counts, x = _setup(train, prep, balanced)
     gbt = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, minInstancesPerNode=min_rows, seed=seed,
-                        subsamplingRate=subsample, maxBins=TREE_MAX_BINS, cacheNodeIds=True, checkpointInterval=10)
+                        subsamplingRate=subsample, maxBins=BOOST_MAX_BINS, checkpointInterval=10)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=max(1, len(classes)))
     if weights:
         ovr = ovr.setWeightCol("weight")
