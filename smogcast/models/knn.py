@@ -145,7 +145,7 @@ def fit_knn_approx(train: DataFrame, prep: Preparation | None = None, k: int = 5
     size_by_cell = np.zeros(len(centers), dtype=np.int64)
     for r in sizes:
         size_by_cell[int(r["part"])] = int(r["count"])
-    probe = probe_rows or max(20 * k, int(4 * math.sqrt(max(n, 1))))
+    probe = probe_rows or max(40 * k, int(8 * math.sqrt(max(n, 1))))
     return Fitted("reg_knn_approx", "regression", prep, assigned, predict_fn=_predict_approx,
                   extra={"k": k, "block_rows": block_rows, "centers": centers.tolist(),
                          "sizes": size_by_cell.tolist(), "probe_rows": probe})

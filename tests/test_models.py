@@ -162,6 +162,8 @@ def test_knn_approx_within_bound(spark, split):
     exact = np.array(_predictions(roster.fit("reg_knn", train), test))
     approx = np.array(_predictions(roster.fit("reg_knn_approx", train), test))
     assert len(approx) == len(exact) and not np.isnan(approx).any()
+    # Identical neighbour sets are within any distance bound; most rows must find them.
+    assert np.mean(np.abs(approx - exact) < 1e-9) >= 0.9
 
 
 def test_gaussian_nb_matches_numpy(spark, split):
