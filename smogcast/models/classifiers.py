@@ -32,7 +32,6 @@ from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
 from smogcast.models.base import (
-    TARGET_BUCKET,
     Fitted,
     balanced_weight_map,
     class_counts,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
 
 from smogcast.functions import standards as S
 from smogcast.functions.labels import category_of_ordinal
