@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-
 from smogcast.functions import standards as S
 from smogcast.functions.labels import category_of_ordinal
 from smogcast.models import roster

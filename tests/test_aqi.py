@@ -6,7 +6,6 @@ import math
 
 import pytest
 
-
 from smogcast.functions.aqi import aqi_category, sub_index, with_aqi
 from smogcast.functions.labels import advisory, category_of_ordinal, category_ordinal
 

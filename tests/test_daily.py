@@ -7,7 +7,6 @@ import random
 
 import pytest
 
-
 from smogcast.functions import standards as S
 from smogcast.operators.daily import build_station_day
 from smogcast.operators.hourly import build_hourly
