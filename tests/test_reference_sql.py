@@ -92,3 +92,28 @@ def test_sample_pairs_is_stable_and_whole(spark, sf001):
     assert len(rows) == min(20_000, pairs)
     assert len({(r["station"], r["date"]) for r in rows}) == len(rows)
     assert sorted(map(tuple, rows)) == sorted(map(tuple, profiling.sample_pairs(spark, sf001).repartition(3).collect()))
+
+
+def test_hourly_for_cities_reads_only_allowed_stations(spark, sf001):
+    full = ingest.hourly_readings(spark, sf001)
+    city = full.groupBy("city").count().orderBy("count").first()["city"]
+    some = ingest.hourly_for_cities(spark, sf001, [city])
+    assert sorted(map(tuple, some.collect())) == sorted(map(tuple, full.where(full.city == city).collect()))
+    with pytest.raises(ValueError):
+        ingest.hourly_for_cities(spark, sf001, ["No Such City"])
+
+
+def test_approximate_quartiles_are_input_values_within_rank_bound(spark, sf001):
+    import bisect
+
+    from smogcast.plans.stages import Stages
+
+    values = sorted(r[0] for r in Stages(spark, sf001).station_day().where("aqi IS NOT NULL").select("aqi").collect())
+    n = len(values)
+    row = profiling.approx_aqi_summary(spark, sf001).first()
+    for col, p in (("q25", 0.25), ("median", 0.5), ("q75", 0.75)):
+        v = row[col]
+        lo, hi = bisect.bisect_left(values, v), bisect.bisect_right(values, v) - 1
+        assert lo <= hi, f"{col} is not an input value"
+        target = (n - 1) * p
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
