@@ -14,6 +14,7 @@ from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
+from itertools import islice
 from unicodedata import is_normalized
 
 import numpy as np
@@ -30,7 +31,7 @@ WINDOW_COST = 8  # for each window, so that short ones stay rare
 INNER_STEP = 128  # cuts inside sentences are considered at every so many tokens
 LEAST_POWER = 512  # shorter windows are always padded
 BLOCK_TOKENS = 1_000_000  # tokens that a task holds while it chooses cuts
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 
 
 class WordTokenizer:
@@ -74,8 +75,8 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         words = [self._words(t) for t in texts]
-        if len(self.cache) > CACHED_WORDS:
-            self.cache.clear()
+        if len(self.cache) > CACHED_WORDS:  # frequent words came early, so the first half stays
+            self.cache = dict(islice(self.cache.items(), CACHED_WORDS // 2))
         new = list(set().union(*filter(None, words)).difference(self.cache))
         if new:
             self._learn(new)
