@@ -31,7 +31,7 @@ WINDOW_COST = 8  # for each window, so that short ones stay rare
 INNER_STEP = 128  # cuts inside sentences are considered at every so many tokens
 LEAST_POWER = 512  # shorter windows are always padded
 BLOCK_TOKENS = 1_000_000  # tokens that a task holds while it chooses cuts
-CACHED_WORDS = 400_000
+CACHED_WORDS = 400_000  # about 80 MB in each Python worker
 
 
 class WordTokenizer:
@@ -45,12 +45,13 @@ class WordTokenizer:
     # lower case depends on its neighbours: texts with any of these are encoded as a whole.
     UNUSUAL = ("\0", "\x1c", "\x1d", "\x1e", "\x1f", "<|", "\u03a3")
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
+        self.cached_words = cached_words
         self.divider = self._ids(self.DIVIDER)
         self.folds_case = np.array_equal(self._ids("A"), self._ids("a"))
 
@@ -75,8 +76,8 @@ class WordTokenizer:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
         words = [self._words(t) for t in texts]
-        if len(self.cache) > CACHED_WORDS:  # frequent words came early, so the first half stays
-            self.cache = dict(islice(self.cache.items(), CACHED_WORDS // 2))
+        if len(self.cache) > self.cached_words:  # frequent words came early, so the first half stays
+            self.cache = dict(islice(self.cache.items(), self.cached_words // 2))
         new = list(set().union(*filter(None, words)).difference(self.cache))
         if new:
             self._learn(new)
@@ -93,9 +94,9 @@ class WordTokenizer:
 
 
 @cache
-def word_tokenizer(path: str) -> WordTokenizer:
+def word_tokenizer(path: str, cached_words: int) -> WordTokenizer:
     """One tokenizer for each Python worker, which keeps its cache from task to task."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, cached_words)
 
 
 def choose_cuts(positions: np.ndarray, penalties: np.ndarray, capacity: int) -> list[int]:
@@ -179,7 +180,7 @@ def _pack(pieces: list[Piece], ends: np.ndarray, capacity: int, sequence: int,
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 4096, end_id: int = 2,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", cached_words: int = CACHED_WORDS) -> DataFrame:
     """Pack every document into sequences of at most ``capacity`` tokens, in the order of the rows.
 
     Returns one row per piece of a document: ``id_col``, ``start`` (tokens of the document before
@@ -189,14 +190,14 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 40
 
     Each input partition is packed by itself, so texts are never shuffled and only the last
     window of a partition may be much emptier. A task holds about a million tokens, or one
-    document if that is longer. Sequence ids derive from the partition, so a task that runs again
+    document if that is longer, and ``cached_words`` encoded words: more cost memory and save time. Sequence ids derive from the partition, so a task that runs again
     gives the same rows. A null or empty text is only its ``end_id``; ids may be null or
     repeated; other columns are ignored; an empty table gives an empty result.
     """
     limit_text_batches(documents.sparkSession)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer = word_tokenizer(tokenizer_path, cached_words)
         ends = tokenizer.sentence_ends()
         sequence = TaskContext.get().partitionId() << 33
         pieces: list[Piece] = []

@@ -35,8 +35,8 @@ def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 # The same by comparing all pairs.
 SIMILAR_VECTORS_SQL = """
 WITH usable AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(64 * x::DOUBLE)) AS v FROM embeddings
-    WHERE len(embedding) > 0 AND len(list_filter(embedding, x -> x IS NULL OR NOT isfinite(x))) = 0
+    SELECT vec_id, list_transform(embedding, lambda x: floor(64 * x::DOUBLE)) AS v FROM embeddings
+    WHERE len(embedding) > 0 AND len(list_filter(embedding, lambda x: x IS NULL OR NOT isfinite(x))) = 0
 ), scored AS (
     SELECT q.vec_id AS query_id, c.vec_id, list_inner_product(q.v, c.v)::BIGINT AS score
     FROM usable q JOIN usable c ON q.vec_id <> c.vec_id WHERE q.vec_id % 20 = 0
@@ -85,7 +85,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in training sequences of at most 4,096 tokens."""
-    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), capacity=4096, end_id=2)
+    pieces = packing.pack_documents(_table(spark, data_dir, "documents"), tokenizer_path(), capacity=4096, end_id=2,
+                                    cached_words=1_000_000)
     return pieces.withColumn("ids_crc32", F.crc32("tokens")).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
