@@ -117,26 +117,20 @@ def check_features(features: DataFrame) -> DataFrame:
 
 
 def check_split(features: DataFrame, cutoff=S.CUTOFF_DATE) -> DataFrame:
-    """Train rows dated on or after the cutoff plus test rows dated before it (0 by construction)."""
-    from smogcast.operators.split import split_part
+    """Rows that the split puts on the wrong side of the cutoff, on both sides or on none."""
+    from smogcast.operators.split import test_rows, train_rows
 
-    part = split_part(F.col("date"), cutoff)
-    # The part is recomputed from the date; a stored part column, if any, is what is checked.
-    stored = F.col("part") if "part" in features.columns else part
-    misplaced = ((stored == "train") & (F.col("date") >= F.lit(cutoff))) | (
-        (stored == "test") & (F.col("date") < F.lit(cutoff)))
-    return _report("split", {"misplaced": F.count_if(misplaced)}, features)
+    return check_parts(train_rows(features, cutoff), test_rows(features, cutoff), features, cutoff)
 
 
-def check_labels(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Null and unknown category labels per column."""
-    from smogcast.functions.labels import is_known_category
-
-    checks: dict[str, Column] = {}
-    for c in columns:
-        checks[f"{c}_null"] = F.count_if(F.col(c).isNull())
-        checks[f"{c}_unknown"] = F.count_if(F.col(c).isNotNull() & ~is_known_category(c))
-    return _report("labels", checks, df)
+def check_parts(train: DataFrame, test: DataFrame, features: DataFrame, cutoff=S.CUTOFF_DATE) -> DataFrame:
+    """The same for given parts of ``features``."""
+    dated = (train.select("date", F.lit(1).alias("side")).unionAll(test.select("date", F.lit(2).alias("side")))
+             .unionAll(features.where(F.col("date").isNotNull()).select("date", F.lit(0).alias("side"))))
+    late = F.col("date") >= F.lit(cutoff)
+    wrong = F.count_if((F.col("side") == 1) & late) + F.count_if((F.col("side") == 2) & ~late)
+    lost = F.abs(F.count_if(F.col("side") == 0) - F.count_if(F.col("side") > 0))
+    return _report("split", {"misplaced": wrong + lost}, dated)
 
 
 def check_calendar(features: DataFrame) -> DataFrame:
@@ -150,9 +144,8 @@ def check_calendar(features: DataFrame) -> DataFrame:
         "day_of_week_range": F.count_if(dow.isNull() | (dow < 0) | (dow > 6)),
         "weekend_flag": F.count_if(
             wk.isNull() | dow.isNull() | (wk != F.when(dow >= 5, 1).otherwise(0))),
-        "season_map": F.count_if(season.isNull() | m.isNull()
-                                 | (season != F.element_at(F.array(*[F.lit(s) for s in _season_by_month()]),
-                                                           m.cast("int")))),
+        "season_map": F.count_if(~season.eqNullSafe(
+            F.get(F.array(*[F.lit(s) for s in _season_by_month()]), m.cast("int") - 1)) | season.isNull()),
         "date_agreement": F.count_if(
             ~(m.eqNullSafe(cal["month"]) & doy.eqNullSafe(cal["day_of_year"]) & dow.eqNullSafe(cal["day_of_week"])
               & wk.eqNullSafe(cal["is_weekend"]) & season.eqNullSafe(expected_season))),
@@ -179,6 +172,3 @@ def enforce(report: DataFrame, what: str = "stage") -> DataFrame:
         raise ValidationError(f"{what} failed validation: {detail}")
     return report
 
-
-def empty_report(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPORT_SCHEMA)

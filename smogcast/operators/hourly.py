@@ -14,21 +14,20 @@ HOURLY_COLUMNS = ("datetime", "station", "city", "state") + S.POLLUTANTS
 def attach_station(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Inner join of readings to the current catalog (broadcast when the catalog is small).
 
-    Readings of codes missing from the catalog are dropped here, before any shuffle.
+    Readings of codes missing from the catalog are dropped here.
     """
     return rows.join(broadcast_if_small(catalog.select("station", "city", "state")), "station")
 
 
 def first_line_per_key(rows: DataFrame, keys=("station", "datetime"), order: str = "line_no",
-                       values=("city", "state") + S.POLLUTANTS) -> DataFrame:
+                       values=S.POLLUTANTS) -> DataFrame:
     """Keep, per key, the row with the lowest ``order`` value, nulls and all.
 
-    ``min_by`` over a struct is a partial aggregate: re-delivered copies and corrections are
-    collapsed inside each map task before the shuffle, so even a key that holds a large share
-    of all lines sends only one row per task across the network.
+    Re-delivered copies and corrections are collapsed inside each map task before the shuffle, so
+    even a key that holds a large share of all lines sends only one row per task across the
+    network. One ``min_by`` per number lets Spark aggregate by hashing instead of sorting all lines.
     """
-    picked = rows.groupBy(*keys).agg(F.min_by(F.struct(*values), order).alias("_first"))
-    return picked.select(*keys, *[F.col(f"_first.{v}").alias(v) for v in values])
+    return rows.groupBy(*keys).agg(*[F.min_by(v, order).alias(v) for v in values])
 
 
 def build_hourly(readings: DataFrame | None, station_files: DataFrame | None, catalog: DataFrame) -> DataFrame:
@@ -43,5 +42,4 @@ def build_hourly(readings: DataFrame | None, station_files: DataFrame | None, ca
     for p in parts[1:]:
         rows = rows.unionByName(p)
     rows = rows.where(F.col("datetime").isNotNull())
-    rows = attach_station(rows, catalog)
-    return first_line_per_key(rows).select(*HOURLY_COLUMNS)
+    return attach_station(first_line_per_key(rows), catalog).select(*HOURLY_COLUMNS)

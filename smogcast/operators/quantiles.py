@@ -112,7 +112,7 @@ def _pick(values: Column, below: Column, n: Column, p: float) -> Column:
     )
 
     def at(rank: Column) -> Column:
-        return F.filter(ends, lambda e: e["_end"] > rank)[0]["_v"]
+        return F.get(F.filter(ends, lambda e: e["_end"] > rank), F.lit(0))["_v"]
 
     v0, v1 = at(r0), at(r1)
     ok = (below <= r0) & v0.isNotNull() & v1.isNotNull()

@@ -31,7 +31,7 @@ def _steps(spark: SparkSession, data_dir: str):
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage validation as (stage, check, violations)."""
-    st = Stages(spark, data_dir)
+    st = Stages(spark, data_dir, enforce=False)
     f = st.features()
     return (checks.check_hourly(st.hourly())
             .unionByName(checks.check_station_day(st.station_day()))
@@ -91,7 +91,7 @@ def stage_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, cities and date range of the station-day, city-day and feature tables."""
-    st = Stages(spark, data_dir)
+    st = Stages(spark, data_dir, enforce=False)
     return audits.table_summary(st.station_day(), st.city_day(), st.features())
 
 

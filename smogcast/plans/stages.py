@@ -62,17 +62,18 @@ def hourly_frame(spark: SparkSession, data_dir: str, cities=None, include_files:
 
 
 def hourly_job(spark: SparkSession, data_dir: str, cities=None, out: str | None = None,
-               include_files: bool = True) -> DataFrame:
+               include_files: bool = True, validate: bool = True) -> DataFrame:
     """Ingest job: build, write and validate the hourly table; an empty result is an error."""
     hourly = hourly_frame(spark, data_dir, cities, include_files)
     path = out or new_table_path(spark, "hourly")
     write_table(hourly, path)
     table = spark.read.parquet(path)
-    checks.enforce(checks.check_hourly(table), "hourly table")
+    if validate:
+        checks.enforce(checks.check_hourly(table), "hourly table")
     return table
 
 
-def station_day_job(hourly: DataFrame, out: str | None = None) -> DataFrame:
+def station_day_job(hourly: DataFrame, out: str | None = None, validate: bool = True) -> DataFrame:
     """Daily job: station-days with AQI, written partitioned by year, validated, counts reported."""
     spark = hourly.sparkSession
     daily = build_station_day(hourly)
@@ -83,31 +84,36 @@ def station_day_job(hourly: DataFrame, out: str | None = None) -> DataFrame:
     counts = obs.get
     log.info("station_day: %s labelled of %s rows", counts.get("labelled"), counts.get("rows"))
     table = spark.read.parquet(path).drop("year")
-    checks.enforce(checks.check_station_day(table), "station-day table")
+    if validate:
+        checks.enforce(checks.check_station_day(table), "station-day table")
     return table
 
 
-def city_day_job(station_day: DataFrame, out: str | None = None, min_days: int = S.MIN_LABELLED_DAYS) -> DataFrame:
+def city_day_job(station_day: DataFrame, out: str | None = None, min_days: int = S.MIN_LABELLED_DAYS,
+                 validate: bool = True) -> DataFrame:
     """Cleaning job: pooled, gap-free, filled city-day series, written and validated."""
     spark = station_day.sparkSession
     steps = city_day_steps(station_day, min_days=min_days)
     path = out or new_table_path(spark, "city_day")
     write_table(steps.city_day, path)
     table = spark.read.parquet(path)
-    checks.enforce(checks.check_city_day(table, min_days), "city-day table")
+    if validate:
+        checks.enforce(checks.check_city_day(table, min_days), "city-day table")
     return table
 
 
-def features_job(city_day: DataFrame, out: str | None = None) -> DataFrame:
+def features_job(city_day: DataFrame, out: str | None = None, validate: bool = True) -> DataFrame:
     """Feature job: checks the series is consecutive, builds, writes and validates features."""
     spark = city_day.sparkSession
-    gaps = checks.check_consecutive(city_day)
+    gaps = checks.check_consecutive(city_day) if validate else 0
     if gaps:
         raise checks.ValidationError(f"city-day dates are not consecutive on {gaps} rows")
     features = assemble(add_features(city_day))
     path = out or new_table_path(spark, "features")
     write_table(features, path)
     table = spark.read.parquet(path)
+    if not validate:
+        return table
     report = checks.enforce(checks.check_features(table), "feature table")
     nulls = [r["violations"] for r in report.collect() if r["check"] == "pollutant_nulls"]
     log.info("features: %s rows keep a pollutant null", nulls[0] if nulls else 0)
@@ -115,48 +121,58 @@ def features_job(city_day: DataFrame, out: str | None = None) -> DataFrame:
 
 
 class Stages:
-    """Stage tables of one data folder, each built and written at most once per application."""
+    """Stage tables of one data folder, each built and written at most once per application.
+
+    With ``enforce=False``, tables that fail their validation are returned as they are, for
+    reports that say what is wrong with them.
+    """
 
-    _tables: dict[tuple[str, str], dict[str, DataFrame]] = {}
+    _tables: dict[tuple[str, str, bool], dict[str, DataFrame]] = {}
     _lock = threading.Lock()
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, enforce: bool = True):
         self.spark = configure(spark)
+        self.enforce = enforce
         self.data_dir = data_dir
-        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+        key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), enforce)
         with self._lock:
             self._built = self._tables.setdefault(key, {})
+            # A table that has passed its validation serves reports as well.
+            self._passed = self._tables.setdefault((*key[:2], True), {})
 
     def hourly(self) -> DataFrame:
-        return self._get("hourly", lambda: hourly_job(self.spark, self.data_dir))
+        return self._get("hourly", lambda: hourly_job(self.spark, self.data_dir, validate=self.enforce))
 
     def station_day(self) -> DataFrame:
         def build():
             path = new_table_path(self.spark, "station_day")
             self._built["station_day_path"] = path
-            return station_day_job(self.hourly(), out=path)
+            return station_day_job(self.hourly(), out=path, validate=self.enforce)
         return self._get("station_day", build)
 
     def station_day_since(self, start=S.START_DATE) -> DataFrame:
         """Station-days from ``start`` on, read with a partition filter on the year folders."""
         self.station_day()
-        path = self._built["station_day_path"]
+        path = self._find("station_day_path")
         table = self.spark.read.parquet(path).where(F.col("year") >= start.year).drop("year")
         return table.where(F.col("date") >= F.lit(start))
 
     def city_day(self) -> DataFrame:
-        return self._get("city_day", lambda: city_day_job(self.station_day_since()))
+        return self._get("city_day", lambda: city_day_job(self.station_day_since(), validate=self.enforce))
 
     def features(self) -> DataFrame:
-        return self._get("features", lambda: features_job(self.city_day()))
+        return self._get("features", lambda: features_job(self.city_day(), validate=self.enforce))
 
     def derived(self, name: str, build) -> DataFrame:
         """A table derived from the stages (such as a leaderboard), built and written once."""
         return self._get(name, build)
 
     def _get(self, name: str, build) -> DataFrame:
-        table = self._built.get(name)
+        table = self._find(name)
         if table is None:
             table = build()
             self._built[name] = table
         return table
+
+    def _find(self, name: str):
+        return self._built.get(name, None if self.enforce else self._passed.get(name))

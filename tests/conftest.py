@@ -9,7 +9,6 @@ import tempfile
 import pytest
 
 from smogcast.session import local_session
-from smogcast.sources.tables import TABLES
 
 
 def data_root() -> str:
@@ -43,10 +42,9 @@ def duck_rows(data_dir: str, sql: str):
     import duckdb
 
     con = duckdb.connect()
-    for t in TABLES:
-        path = os.path.join(data_dir, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    for name in os.listdir(data_dir):
+        if name.endswith(".parquet"):
+            con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{os.path.join(data_dir, name)}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
