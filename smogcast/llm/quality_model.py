@@ -72,24 +72,29 @@ def rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, least: int =
     return wx / w, wy / w
 
 
-def fit_quality_model(labelled: DataFrame, per_label: int = 1500, id_col: str = "doc_id", text_col: str = "text",
-                      label_col: str = "quality") -> CompressionModel | None:
+def fit_quality_model(documents: DataFrame, labels: DataFrame, per_label: int = 1500, id_col: str = "doc_id",
+                      text_col: str = "text", label_col: str = "quality") -> CompressionModel | None:
     """Build the dictionaries and calibrate the score on labelled texts (label 1 is good).
 
-    Learns from a sample of about ``per_label`` passages of each label, drawn evenly from the rows
-    and from anywhere in their texts. Half of it makes the dictionaries, half the curve from size to score. Returns
-    null if a label has fewer than 20 texts.
+    Learns from a sample of about ``per_label`` passages of each label, drawn evenly from the labels
+    and from anywhere in the texts. Half of it makes the dictionaries, half the curve from size to
+    score. The labels are drawn before they meet the texts, so no text is shuffled. Returns null if
+    a label has fewer than 20 rows, or none of the drawn ones a text.
     """
-    known = labelled.where(F.col(label_col).isin(0, 1) & (F.char_length(text_col) > 0))
+    known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
     counts = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
     if min(counts.get(0, 0), counts.get(1, 0)) < 20:
         return None
     share = F.when(F.col(label_col) == 1, per_label / counts[1]).otherwise(per_label / counts[0])
     draw = F.pmod(F.xxhash64(F.lit("passage"), id_col), F.lit(1_000_000)) / 1e6
+    drawn = documents.where(F.char_length(text_col) > 0).select(id_col, text_col).join(
+        F.broadcast(known.where(draw < share)), id_col)  # about 2 * per_label rows, whatever the input
     place = F.pmod(F.xxhash64(text_col), F.greatest(F.char_length(text_col) - PASSAGE, F.lit(1))) + 1
-    sample = known.where(draw < share).select(
+    sample = drawn.select(
         F.col(label_col).alias("label"), F.substr(F.col(text_col), place.cast("int"), F.lit(PASSAGE)).alias("passage"),
         F.xxhash64(F.lit("order"), id_col).alias("order")).toPandas().sort_values(["order", "passage"])
+    if sample["label"].nunique() < 2:
+        return None
     build = [sample[sample["label"] == k][::2]["passage"] for k in (1, 0)]
     model = CompressionModel(*(_dictionary(list(passages)) for passages in build))
     rest = pd.concat([sample[sample["label"] == k][1::2] for k in (0, 1)])

@@ -94,8 +94,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability that each document is of good quality, learnt from four fifths of the labels."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    labels = _table(spark, data_dir, "labels").select("doc_id", "quality").where(_fold(5) != 0)
-    model = quality_model.fit_quality_model(documents.join(labels, "doc_id"))
+    labels = _table(spark, data_dir, "labels").where(_fold(5) != 0)
+    model = quality_model.fit_quality_model(documents, labels)
     scored = quality_model.score_quality(documents, model, threshold=0.3)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", "predicted")
 

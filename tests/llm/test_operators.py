@@ -185,11 +185,11 @@ def test_cuts_are_the_cheapest():
 def test_quality_model_holds_on_new_documents(spark, sf001):
     documents, labels = (spark.read.parquet(os.path.join(sf001, f"{t}.parquet")) for t in ("documents", "labels"))
     labelled = documents.join(labels, "doc_id")
-    model = quality_model.fit_quality_model(labelled.where("doc_id % 2 = 0"))
+    model = quality_model.fit_quality_model(documents, labels.where("doc_id % 2 = 0"))
     scored = quality_model.score_quality(labelled.where("doc_id % 2 = 1"), model).select("quality", "predicted").collect()
     assert np.mean([r["quality"] == r["predicted"] for r in scored]) > 0.9
     assert 0 <= model.score(None) <= 1
-    assert quality_model.fit_quality_model(labelled.limit(0)) is None
+    assert quality_model.fit_quality_model(documents, labels.limit(0)) is None
 
 
 def test_mixing_meets_its_limits(documents, nothing):
