@@ -277,3 +277,17 @@ def table_summary(station_day: DataFrame, city_day: DataFrame, features: DataFra
 
     return one("station_day", station_day, "city").unionByName(one("city_day", city_day, "city_id")).unionByName(
         one("features", features, "city_id"))
+
+
+def pollution_episodes(city_day: DataFrame, unhealthy: tuple[str, ...] = S.CATEGORIES[3:]) -> DataFrame:
+    """One row per longest run of consecutive dates on which a city's air was unhealthy.
+
+    Within a run, the date less the day's number stays the same, so that difference names the run.
+    """
+    days = city_day.where(F.col("aqi_bucket").isin(*unhealthy)).select("city_id", "date", "aqi", "aqi_bucket")
+    number = F.row_number().over(Window.partitionBy("city_id").orderBy("date"))
+    peak = F.max_by("date", F.struct("aqi", -F.unix_date("date")))
+    return days.withColumn("_run", F.date_sub("date", number)).groupBy("city_id", "_run").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"),
+        F.count_if(F.col("aqi_bucket") == unhealthy[-1]).alias("severe_days"), F.max("aqi").alias("peak_aqi"),
+        peak.alias("peak_date")).drop("_run")

@@ -57,6 +57,11 @@ def check_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_calendar(Stages(spark, data_dir).features())
 
 
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken runs of Poor, Very Poor or Severe days per city, with their length and peak."""
+    return audits.pollution_episodes(Stages(spark, data_dir).city_day())
+
+
 def grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected, present and missing days per modelled city before the grid is filled in."""
     return audits.grid_gaps(_steps(spark, data_dir).thick)

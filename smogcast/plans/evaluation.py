@@ -72,6 +72,29 @@ def severe_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.severe_misses(_confusion(forecast_archive(spark, data_dir)), by=["run_id"])
 
 
+def forecast_error_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of each run per city and target month; rows without both values are only counted."""
+    predicted, observed = F.nanvl("predicted_aqi", F.lit(None)), F.nanvl("observed_aqi", F.lit(None))
+    error = predicted - observed
+    return forecast_archive(spark, data_dir).groupBy(
+        "run_id", "model", "city_id", F.trunc("target_date", "month").alias("target_month")).agg(
+        F.count(error).alias("n"), F.avg(F.abs(error)).alias("mae"), F.sqrt(F.avg(error * error)).alias("rmse"),
+        F.avg(error).alias("bias"), F.count_if(error.isNull()).alias("excluded"))
+
+
+FORECAST_ERROR_BY_MONTH_SQL = """
+WITH log AS (
+    SELECT DISTINCT * FROM forecast_log
+), scored AS (
+    SELECT *, CASE WHEN NOT isnan(predicted_aqi) AND NOT isnan(observed_aqi) THEN predicted_aqi - observed_aqi END AS e
+    FROM log
+)
+SELECT run_id, model, city_id, date_trunc('month', target_date)::DATE AS target_month, count(e) AS n,
+       avg(abs(e)) AS mae, sqrt(avg(e * e)) AS rmse, avg(e) AS bias, count(*) - count(e) AS excluded
+FROM scored GROUP BY ALL
+"""
+
+
 def label_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and unmappable category labels of the archive as stored (repeats included)."""
     log = read_table(spark, data_dir, "forecast_log")
