@@ -1,13 +1,13 @@
 """Gradient-boosted trees, with many fits grown together.
 
 Cross-validation needs one boosted model per fold, setting and category. Fitted one by one, each of
-them costs hundreds of small Spark jobs. Here all fits share their passes (a single fit is quicker with
-MLlib, whose passes have a lower fixed cost): one pass sums the
-gradients for every open node of every tree, and brings all trees a level further. A fit whose tree is
-complete goes on to its next round without waiting for the others.
+them costs hundreds of small Spark jobs. Here all fits share their passes: one pass sums the
+gradients for every open node of every tree, and brings all trees a level further. Once the open nodes
+of a tree hold few enough rows for one task, a single pass grows all the rest of it. A fit whose trees
+are complete goes on to its next round without waiting for the others.
 
 Inputs are cut into at most 256 bins once per fit, by quantiles of that fit's own rows. Partitions sum
-gradients by node, input and bin; those sums are added up by tree, and only the chosen splits reach the
+gradients by node, input and bin; those sums are added up by tree, and only the trees reach the
 Spark driver. Gradients are rounded to a fixed step, so that their sums do not depend on the order
 of the rows: the same rows give the same trees however they are partitioned.
 """
@@ -17,8 +17,10 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import astuple, dataclass, field, fields, replace
 from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -41,6 +43,10 @@ BINS = 256
 QUANTILE_ACCURACY = 10_000
 SAVED_ROUNDS = 10  # the rows' scores are written anew after so many rounds
 GRADIENT_STEP = 2.0**-20
+BLOCK_ROWS = 50_000  # a fit's rows are dealt to as many partitions as it has blocks of this size
+TASK_ROWS = 50_000  # a tree whose open nodes hold no more rows than this is completed in one task
+TREES = ("fit int, output int, feature array<int>, cut array<double>, left array<int>, value array<double>, open array<int>, "
+         "rows long, level int")
 BLOCKS = "fit int, n int, bins binary, y binary, w binary, draw binary, score binary"
 
 
@@ -69,6 +75,18 @@ MODELS = {
 NEVER_WEIGHTED = "clf_boost_depthwise"
 
 
+class Split(NamedTuple):
+    """The best split of one open leaf, which is given by its place among the open ones."""
+
+    slot: int
+    feature: int
+    cut: int
+    gain: float
+    left_value: float
+    right_value: float
+    rows: int
+
+
 @dataclass
 class Tree:
     """Nodes in lists; a node's right child follows its left one, and a leaf has feature -1."""
@@ -78,21 +96,23 @@ class Tree:
     left: list[int] = field(default_factory=lambda: [0])
     value: list[float] = field(default_factory=lambda: [0.0])
     open: list[int] = field(default_factory=lambda: [0])  # leaves that may still be split
+    rows: int = 0  # in the open leaves, at most
     level: int = 0
 
     def arrays(self) -> tuple[np.ndarray, ...]:
         return (np.array(self.feature, np.int16), np.array(self.cut, np.int16), np.array(self.left, np.int32),
                 np.array(self.value))
 
-    def split(self, found: list, settings: Settings) -> None:
+    def split(self, found: list[Split], settings: Settings) -> None:
         """Split open leaves, those with the largest gain first while the tree may have more leaves."""
         leaves = self.feature.count(-1)
         room = len(found) if settings.leaves is None else settings.leaves - leaves
-        opened, self.open = self.open, []
+        opened, self.open, self.rows = self.open, [], 0
         for s in sorted(found, key=lambda s: (-s.gain, s.slot))[:room]:
             node = opened[s.slot]
             self.feature[node], self.cut[node], self.left[node] = s.feature, s.cut, len(self.feature)
             self.open += [len(self.feature), len(self.feature) + 1]
+            self.rows += s.rows
             self.feature += [-1, -1]
             self.cut += [0, 0]
             self.left += [0, 0]
@@ -109,13 +129,14 @@ class Progress:
     settings: Settings
     outputs: int
     inputs: int
+    rows: int
     rounds: list[list[Tree]] = field(default_factory=list)
     packed: list[list[tuple]] = field(default_factory=list)  # the same as arrays
     saved: int = 0
     growing: list[Tree] = field(default_factory=list)
 
     def next_round(self) -> None:
-        self.growing = [Tree() for _ in range(self.outputs)]
+        self.growing = [Tree(rows=self.rows) for _ in range(self.outputs)]
 
     @property
     def done(self) -> bool:
@@ -195,14 +216,31 @@ def _drawn(draw: np.ndarray, number: int, share: float) -> np.ndarray:
     return (mixed >> np.uint64(40)) < share * 2**24
 
 
+def _node_sums(tree: Tree, bins: np.ndarray, gradients: np.ndarray) -> np.ndarray:
+    """Sums of both gradients and row counts by open node, input and bin."""
+    slots = np.full(len(tree.feature), -1)
+    slots[tree.open] = np.arange(len(tree.open))
+    slot, d = slots[leaf_of(tree.arrays(), bins)], bins.shape[1]
+    rows = np.flatnonzero(slot >= 0)
+    cells = ((slot[rows, None] * d + np.arange(d)) * BINS + bins[rows]).ravel()
+    size = len(tree.open) * d * BINS
+    return np.stack([*(np.bincount(cells, np.repeat(g[rows], d), size) for g in gradients), np.bincount(cells, minlength=size)])
+
+
 def _sum_gradients(work: dict[int, dict]):
-    """Per tree: sums of gradients and row counts by open node, input and bin, without empty cells."""
+    """What each partition adds to the trees in growth.
+
+    For a tree that one task can complete, these are the bins and gradients of its rows; for any other,
+    the sums by open node, input and bin, without empty cells.
+    """
+    columns = ["fit", "output", "cells", "sums"]
+
     def flush(fit: int, sums: dict[int, np.ndarray]) -> pd.DataFrame:
         rows = []
         for output, total in sums.items():
             cells = np.flatnonzero(total[2])
             rows.append((fit, output, cells.astype(np.int32).tobytes(), total[:, cells].tobytes()))
-        return pd.DataFrame(rows, columns=["fit", "output", "cells", "sums"])
+        return pd.DataFrame(rows, columns=columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fit, sums = None, {}
@@ -215,28 +253,26 @@ def _sum_gradients(work: dict[int, dict]):
                         yield flush(fit, sums)
                     fit, sums = block.fit, {}
                 job, bins = work[fit], _bins(block)
-                d = bins.shape[1]
-                first, second = _gradients(_scores(block, bins, job["unsaved"]), np.frombuffer(block.y), np.frombuffer(block.w))
-                part = np.ones(block.n, bool)
+                gradients = np.stack(_gradients(
+                    _scores(block, bins, job["unsaved"]), np.frombuffer(block.y), np.frombuffer(block.w)))
                 if job["subsample"] < 1:
                     part = _drawn(np.frombuffer(block.draw, np.int64), job["round"], job["subsample"])
-                for output, (tree, opened) in job["growing"].items():
-                    slots = np.full(len(tree[0]), -1)
-                    slots[opened] = np.arange(len(opened))
-                    slot = slots[leaf_of(tree, bins)]
-                    rows = np.flatnonzero((slot >= 0) & part)
-                    cells = ((slot[rows, None] * d + np.arange(d)) * BINS + bins[rows]).ravel()
-                    size = len(opened) * d * BINS
-                    total = sums.setdefault(output, np.zeros((3, size)))
-                    total[0] += np.bincount(cells, np.repeat(first[rows, output], d), size)
-                    total[1] += np.bincount(cells, np.repeat(second[rows, output], d), size)
-                    total[2] += np.bincount(cells, minlength=size)
+                    bins, gradients = bins[part], gradients[:, part]
+                whole = []
+                for output, tree in job["growing"].items():
+                    if tree.rows <= TASK_ROWS:
+                        inside = np.isin(leaf_of(tree.arrays(), bins), tree.open)
+                        whole.append((fit, output, bins[inside].tobytes(), gradients[:, inside, output].tobytes()))
+                    else:
+                        sums[output] = sums.get(output, 0) + _node_sums(tree, bins, gradients[:, :, output])
+                if whole:
+                    yield pd.DataFrame(whole, columns=columns)
         if sums:
             yield flush(fit, sums)
     return run
 
 
-def _choose(total: np.ndarray, settings: Settings, allowed: np.ndarray) -> list[tuple]:
+def _choose(total: np.ndarray, settings: Settings, allowed: np.ndarray) -> list[Split]:
     """The best split of each open node, from its sums by input and bin; none where nothing is gained.
 
     Only cells that hold rows are looked at: a cut after an empty bin splits the rows like the one before it.
@@ -264,42 +300,64 @@ def _choose(total: np.ndarray, settings: Settings, allowed: np.ndarray) -> list[
         at = own[gain[own].argmax()]
         if gain[at] > 1e-9:
             values = [-settings.rate * part[0, at] / (part[1, at] + settings.l2) for part in (left, right)]
-            chosen.append((int(slot[at]), int(column[at] % len(allowed)), int(cells[at] % BINS), gain[at], *values))
+            chosen.append(Split(int(slot[at]), int(column[at] % len(allowed)), int(cells[at] % BINS), gain[at], *values,
+                                int(whole[2, at])))
     return chosen
 
 
-def _best_splits(work: dict[int, dict]):
-    """Adds up the partial sums of each tree, which arrive one after another, and chooses its splits."""
-    columns = ["fit", "output", "slot", "feature", "cut", "gain", "left_value", "right_value"]
+def _grow_trees(work: dict[int, dict]):
+    """Bring each tree a level further, or to its end, from its parts, which arrive one after another."""
+    def grown(fit: int, output: int, parts: list | np.ndarray) -> tuple:
+        job = work[fit]
+        tree, settings, allowed = job["growing"][output], job["settings"], job["allowed"]
+        if isinstance(parts, list):
+            bins = np.concatenate([np.frombuffer(p.cells, np.uint8).reshape(-1, len(allowed)) for p in parts])
+            gradients = np.concatenate([np.frombuffer(p.sums).reshape(2, -1) for p in parts], axis=1)
+            while tree.open:
+                tree.split(_choose(_node_sums(tree, bins, gradients), settings, allowed), settings)
+        else:
+            tree.split(_choose(parts, settings, allowed), settings)
+        return fit, output, *astuple(tree)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        key, total, found = None, None, []
-
-        def choose() -> None:
-            job = work[key[0]]
-            found.extend((*key, *s) for s in _choose(total, job["settings"], job["allowed"]))
-
+        key, parts, done = None, None, []
         for batch in batches:
             for part in batch.itertuples():
+                job = work[part.fit]
+                tree = job["growing"][part.output]
                 if (part.fit, part.output) != key:
                     if key:
-                        choose()
+                        done.append(grown(*key, parts))
                     key = part.fit, part.output
-                    job = work[part.fit]
-                    total = np.zeros((3, job["opened"][part.output] * len(job["allowed"]) * BINS))
-                total[:, np.frombuffer(part.cells, np.int32)] += np.frombuffer(part.sums).reshape(3, -1)
+                    parts = [] if tree.rows <= TASK_ROWS else np.zeros((3, len(tree.open) * len(job["allowed"]) * BINS))
+                if isinstance(parts, list):
+                    parts.append(part)
+                else:
+                    parts[:, np.frombuffer(part.cells, np.int32)] += np.frombuffer(part.sums).reshape(3, -1)
         if key:
-            choose()
-        yield pd.DataFrame(found, columns=columns)
+            done.append(grown(*key, parts))
+        yield pd.DataFrame(done, columns=["fit", "output", *(f.name for f in fields(Tree))])
     return run
 
 
-def _cut_points(rows: DataFrame, inputs: int) -> dict[int, list[np.ndarray]]:
-    """Per fit and input, at most 255 values between the bins; a value belongs below its own cut."""
+def _cut_points(rows: DataFrame, inputs: int) -> tuple[dict[int, list[np.ndarray]], dict[int, int]]:
+    """Per fit and input, at most 255 values between the bins (a value belongs below its own cut); and each fit's rows."""
     shares = F.array(*(F.lit(i / BINS) for i in range(1, BINS)))
-    found = rows.groupBy("fit").agg(*(
+    found = rows.groupBy("fit").agg(F.count("*").alias("n"), *(
         F.percentile_approx(F.get("x", F.lit(j)), shares, QUANTILE_ACCURACY).alias(f"q{j}") for j in range(inputs))).collect()
-    return {r["fit"]: [np.unique(r[f"q{j}"]) for j in range(inputs) if r[f"q{j}"] is not None] for r in found}
+    return ({r["fit"]: [np.unique(r[f"q{j}"]) for j in range(inputs) if r[f"q{j}"] is not None] for r in found},
+            {r["fit"]: r["n"] for r in found})
+
+
+def _dealt(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
+    """Each fit's rows together, in as many partitions as they fill."""
+    blocks = {i: -(-n // BLOCK_ROWS) for i, n in sorted(counts.items())}
+    firsts = dict(zip(blocks, accumulate(blocks.values(), initial=0)))
+    if not blocks:
+        return rows
+    width, first = (F.create_map(*(F.lit(v) for item in m.items() for v in item))[F.col("fit")] for m in (blocks, firsts))
+    part = first + F.pmod(F.monotonically_increasing_id(), width)
+    return rows.withColumn("_part", part.cast("int")).repartitionById(sum(blocks.values()), "_part").drop("_part")
 
 
 def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence[float]], inputs: int) -> list[list[list]]:
@@ -310,10 +368,10 @@ def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence
     with an input above the cut go to the right.
     """
     rows = materialize(rows.withColumn("draw", F.xxhash64("x", "y")), "boosting-rows")
-    cuts = _cut_points(rows, inputs)
-    blocks = materialize(rows.mapInPandas(_to_blocks(cuts, dict(enumerate(start))), BLOCKS), "boosting-blocks").persist()
+    cuts, counts = _cut_points(rows, inputs)
+    blocks = materialize(_dealt(rows, counts).mapInPandas(_to_blocks(cuts, dict(enumerate(start))), BLOCKS), "boosting-blocks").persist()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    fits = {i: Progress(settings[i], len(start[i]), len(cuts[i])) for i in cuts}
+    fits = {i: Progress(settings[i], len(start[i]), len(cuts[i]), counts[i]) for i in cuts}
     for fit in fits.values():
         fit.next_round()
     while running := {i: f for i, f in fits.items() if not f.done}:
@@ -324,23 +382,18 @@ def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence
             old.unpersist()
             for f in fits.values():
                 f.saved = len(f.rounds)
+        growing = {i: {c: t for c, t in enumerate(f.growing) if t.open} for i, f in running.items()}
         summed = {i: {"unsaved": f.unsaved(), "round": f.settings.seed + len(f.rounds), "subsample": f.settings.subsample,
-                      "growing": {c: (t.arrays(), t.open) for c, t in enumerate(f.growing) if t.open}}
-                  for i, f in running.items()}
-        chosen = {i: {"settings": f.settings, "allowed": f.allowed_inputs(), "opened": [len(t.open) for t in f.growing]}
-                  for i, f in running.items()}
+                      "growing": growing[i]} for i, f in running.items()}
+        chosen = {i: {"settings": f.settings, "allowed": f.allowed_inputs(), "growing": growing[i]} for i, f in running.items()}
         sums = blocks.mapInPandas(_sum_gradients(summed), "fit int, output int, cells binary, sums binary")
-        tasks = min(cores, sum(len(job["growing"]) for job in summed.values()))
-        splits = (sums.repartition(tasks, "fit", "output").sortWithinPartitions("fit", "output").mapInPandas(
-            _best_splits(chosen), "fit int, output int, slot int, feature int, cut int, gain double, left_value double, "
-                                  "right_value double").collect())
-        found: dict[tuple[int, int], list] = {}
-        for s in splits:
-            found.setdefault((s.fit, s.output), []).append(s)
+        tasks = min(cores, sum(map(len, growing.values())))
+        trees = (sums.repartition(tasks, "fit", "output").sortWithinPartitions("fit", "output")
+                 .mapInPandas(_grow_trees(chosen), TREES).collect())
+        grown = {(t.fit, t.output): Tree(*t[2:]) for t in trees}
         for i, f in running.items():
-            for c, tree in enumerate(f.growing):
-                if tree.open:
-                    tree.split(found.get((i, c), []), f.settings)
+            for c, tree in growing[i].items():
+                f.growing[c] = grown.get((i, c)) or replace(tree, open=[])  # without any row there is nothing to split
             if not any(t.open for t in f.growing):
                 f.rounds.append(f.growing)
                 f.packed.append([t.arrays() for t in f.growing])
