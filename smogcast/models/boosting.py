@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
 from smogcast.models.base import (
+    TARGET,
     Fitted,
     balanced_weight_map,
     class_counts,
@@ -69,6 +70,8 @@ class Settings:
 DEPTHWISE = Settings(rate=0.3, depth=6, min_weight=1.0, l2=1.0)
 SHALLOW = Settings(rate=0.1, leaves=31, min_rows=20)
 MODELS = {
+    "reg_boost_depthwise": DEPTHWISE,
+    "reg_boost_shallow": SHALLOW,
     "clf_boost_depthwise": DEPTHWISE,
     "clf_boost_shallow": SHALLOW,
 }
@@ -260,7 +263,7 @@ def _sum_gradients(work: dict[int, dict]):
                     bins, gradients = bins[part], gradients[:, part]
                 whole = []
                 for output, tree in job["growing"].items():
-                    if tree.rows <= TASK_ROWS:
+                    if tree.rows <= job["task_rows"]:
                         inside = np.isin(leaf_of(tree.arrays(), bins), tree.open)
                         whole.append((fit, output, bins[inside].tobytes(), gradients[:, inside, output].tobytes()))
                     else:
@@ -329,7 +332,7 @@ def _grow_trees(work: dict[int, dict]):
                     if key:
                         done.append(grown(*key, parts))
                     key = part.fit, part.output
-                    parts = [] if tree.rows <= TASK_ROWS else np.zeros((3, len(tree.open) * len(job["allowed"]) * BINS))
+                    parts = [] if tree.rows <= job["task_rows"] else np.zeros((3, len(tree.open) * len(job["allowed"]) * BINS))
                 if isinstance(parts, list):
                     parts.append(part)
                 else:
@@ -360,7 +363,8 @@ def _dealt(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
     return rows.withColumn("_part", part.cast("int")).repartitionById(sum(blocks.values()), "_part").drop("_part")
 
 
-def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence[float]], inputs: int) -> list[list[list]]:
+def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence[float]], inputs: int,
+         task_rows: int = TASK_ROWS) -> list[list[list]]:
     """Boost all fits of ``rows`` (``fit, x, y, w``) together, from the scores ``start`` of each.
 
     A fit with one starting score is a regression of ``y``; one with more classifies, and ``y`` is the
@@ -384,8 +388,9 @@ def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence
                 f.saved = len(f.rounds)
         growing = {i: {c: t for c, t in enumerate(f.growing) if t.open} for i, f in running.items()}
         summed = {i: {"unsaved": f.unsaved(), "round": f.settings.seed + len(f.rounds), "subsample": f.settings.subsample,
-                      "growing": growing[i]} for i, f in running.items()}
-        chosen = {i: {"settings": f.settings, "allowed": f.allowed_inputs(), "growing": growing[i]} for i, f in running.items()}
+                      "growing": growing[i], "task_rows": task_rows} for i, f in running.items()}
+        chosen = {i: {"settings": f.settings, "allowed": f.allowed_inputs(), "growing": growing[i], "task_rows": task_rows}
+                  for i, f in running.items()}
         sums = blocks.mapInPandas(_sum_gradients(summed), "fit int, output int, cells binary, sums binary")
         tasks = min(cores, sum(map(len, growing.values())))
         trees = (sums.repartition(tasks, "fit", "output").sortWithinPartitions("fit", "output")
@@ -408,19 +413,26 @@ def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence
 
 
 def fit_together(jobs: Sequence[tuple[str, DataFrame, Preparation | None, dict]]) -> list[Fitted]:
-    """Fit several boosted classifiers in shared passes; each job is ``(name, train, prep, settings)``.
+    """Fit several boosted models in shared passes; each job is ``(name, train, prep, settings)``.
 
     ``balanced`` weights the categories evenly; the depth-wise classifier is never weighted.
     """
     fitted, start, parts = [], [], []
     for i, (name, train, prep, params) in enumerate(jobs):
-        prep, counts = prep or fit_preparation(train), class_counts(train)
-        classes, total = sorted(counts), sum(counts.values())
-        weights = balanced_weight_map(counts) if params.get("balanced", True) and name != NEVER_WEIGHTED else {}
-        start.append([math.log(counts[c] * weights.get(c, 1.0) / total) for c in classes])
-        parts.append(prep.transform(train, as_array="x").select(
-            F.lit(i).alias("fit"), "x", label_index(classes).alias("y"), weight_column(weights).alias("w")).where("y is not null"))
-        fitted.append(Fitted(name, "classification", prep, None, classes, predict, {"balanced": bool(weights), "counts": counts}))
+        prep = prep or fit_preparation(train)
+        rows = prep.transform(train, as_array="x")
+        if name.startswith("reg_"):
+            start.append([train.agg(F.avg(TARGET)).first()[0] or 0.0])
+            y, w = F.col(TARGET).cast("double"), F.lit(1.0)
+            fitted.append(Fitted(name, "regression", prep, None, [], predict))
+        else:
+            counts = class_counts(train)
+            classes, total = sorted(counts), sum(counts.values())
+            weights = balanced_weight_map(counts) if params.get("balanced", True) and name != NEVER_WEIGHTED else {}
+            start.append([math.log(counts[c] * weights.get(c, 1.0) / total) for c in classes])
+            y, w = label_index(classes), weight_column(weights)
+            fitted.append(Fitted(name, "classification", prep, None, classes, predict, {"balanced": bool(weights), "counts": counts}))
+        parts.append(rows.select(F.lit(i).alias("fit"), "x", y.alias("y"), w.alias("w")).where("y is not null"))
     settings = [replace(MODELS[name], **{k: v for k, v in params.items() if k != "balanced"}) for name, _, _, params in jobs]
     width = max(len(f.prep.columns) for f in fitted)
     for f, first, trees in zip(fitted, start, grow(reduce(DataFrame.union, parts), settings, start, width)):
@@ -428,6 +440,11 @@ def fit_together(jobs: Sequence[tuple[str, DataFrame, Preparation | None, dict]]
     return fitted
 
 
+def fit(name: str, train: DataFrame, prep: Preparation | None = None, **params) -> Fitted:
+    """Fit one boosted model."""
+    return fit_together([(name, train, prep, params)])[0]
+
+
 def score_rows(start: Sequence[float], trees: Sequence[list], x: np.ndarray) -> np.ndarray:
     """The scores of each row of ``x``, one column per output."""
     total = np.tile(np.array(start, np.float64), (len(x), 1))
@@ -438,7 +455,7 @@ def score_rows(start: Sequence[float], trees: Sequence[list], x: np.ndarray) ->
 
 
 def predict(fitted: Fitted, df: DataFrame) -> DataFrame:
-    """Add ``predicted_bucket``, the category of the highest score (the lower one on ties)."""
+    """Add ``prediction``, or for classifiers ``predicted_bucket``: the category of the highest score (the lower one on ties)."""
     model = fitted.model
 
     @F.pandas_udf("array<double>")
@@ -447,5 +464,7 @@ def predict(fitted: Fitted, df: DataFrame) -> DataFrame:
                          dtype=object)
 
     out = fitted.prep.transform(df, as_array="_x").drop("features").withColumn("_z", scores("_x"))
+    if fitted.task == "regression":
+        return out.withColumn("prediction", F.col("_z")[0]).drop("_x", "_z")
     best = F.array_position("_z", F.array_max("_z")) - 1
     return out.withColumn("predicted_bucket", index_to_category(best, fitted.classes)).drop("_x", "_z")

@@ -11,7 +11,7 @@ training set.
   with variance smoothing of 1e-9 × the largest input variance; scored by column expressions.
 * linear SVM: one-vs-rest squared hinge with a penalised intercept, solved by Newton steps
   whose gradient and Hessian are summed over partitions (one pass per step).
-* trees, forests, boosting: MLlib; boosting is one-vs-rest over binary boosted trees.
+* trees and forests: MLlib.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ from smogcast.models.base import (
     weight_column,
 )
 from smogcast.models.prep import Preparation, fit_preparation
-from smogcast.models.regressors import BOOST_MAX_BINS, FOREST_MAX_BINS, TREE_MAX_BINS, TREE_MAX_DEPTH
+from smogcast.models.regressors import FOREST_MAX_BINS, TREE_MAX_BINS, TREE_MAX_DEPTH
 
 SEVERE = len(S.CATEGORIES) - 1
 
@@ -202,32 +202,6 @@ def fit_forest(train: DataFrame, prep: Preparation | None = None, balanced: bool
     return _fit_mllib("clf_forest", est, train, prep, balanced)
 
 
-def _one_vs_rest_boost(name: str, train: DataFrame, prep, balanced: bool, seed: int, rounds: int, rate: float,
-                       depth: int, min_rows: int = 1, subsample: float = 1.0) -> Fitted:
-    prep, classes, weights, counts, x = _setup(train, prep, balanced)
-    gbt = GBTClassifier(maxIter=rounds, stepSize=rate, maxDepth=depth, minInstancesPerNode=min_rows, seed=seed,
-                        subsamplingRate=subsample, maxBins=BOOST_MAX_BINS, checkpointInterval=10)
-    ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=max(1, len(classes)))
-    if weights:
-        ovr = ovr.setWeightCol("weight")
-    model = ovr.fit(x)
-    return Fitted(name, "classification", prep, model, classes, _predict_mllib,
-                  extra={"balanced": bool(weights), "counts": counts})
-
-
-def fit_boost_depthwise(train: DataFrame, prep: Preparation | None = None, seed: int = S.SEED, rounds: int = 100,
-                        rate: float = 0.3, depth: int = 6, **_) -> Fitted:
-    """Never weighted."""
-    return _one_vs_rest_boost("clf_boost_depthwise", train, prep, False, seed, rounds, rate, depth)
-
-
-def fit_boost_shallow(train: DataFrame, prep: Preparation | None = None, balanced: bool = True, seed: int = S.SEED,
-                      rounds: int = 100, rate: float = 0.1, leaves: int = 31, min_rows: int = 20,
-                      **_) -> Fitted:
-    depth = max(1, (leaves - 1).bit_length())
-    return _one_vs_rest_boost("clf_boost_shallow", train, prep, balanced, seed, rounds, rate, depth, min_rows)
-
-
 # ---------------------------------------------------------------- Gaussian naive Bayes
 
 def fit_gaussian_nb(train: DataFrame, prep: Preparation | None = None, smoothing: float = 1e-9, **_) -> Fitted:

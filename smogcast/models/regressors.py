@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
-    GBTRegressor,
     LinearRegression,
     RandomForestRegressor,
 )
@@ -33,8 +32,6 @@ TREE_MAX_BINS = 256
 # Forests grow many deep trees; fewer candidate splits per input keep each level's
 # statistics small enough to train many nodes per pass.
 FOREST_MAX_BINS = 32
-# Boosted trees are shallow; 64 candidate splits and no node-id cache cut a fit by about 40%.
-BOOST_MAX_BINS = 64
 
 
 def _label_stats(train: DataFrame) -> tuple[int, float]:
@@ -101,25 +98,3 @@ def fit_forest(train: DataFrame, prep: Preparation | None = None, seed: int = S.
                                 maxBins=FOREST_MAX_BINS, bootstrap=True, subsamplingRate=1.0, seed=seed,
                                 maxMemoryInMB=1024, cacheNodeIds=True)
     return _fit_mllib("reg_forest", est, train, prep)
-
-
-def fit_boost_depthwise(train: DataFrame, prep: Preparation | None = None, seed: int = S.SEED,
-                        rounds: int = 100, rate: float = 0.3, depth: int = 6, **_) -> Fitted:
-    est = GBTRegressor(maxIter=rounds, stepSize=rate, maxDepth=depth, seed=seed, maxBins=BOOST_MAX_BINS,
-                       checkpointInterval=10)
-    return _fit_mllib("reg_boost_depthwise", est, train, prep)
-
-
-def fit_boost_shallow(train: DataFrame, prep: Preparation | None = None, seed: int = S.SEED,
-                      rounds: int = 100, rate: float = 0.1, leaves: int = 31, min_rows: int = 20,
-                      subsample: float = 1.0, colsample: float = 1.0, **_) -> Fitted:
-    """Leaf-limited boosting: ``leaves`` maps to the depth of a full tree with at least that many leaves."""
-    depth = max(1, (leaves - 1).bit_length())
-    est = GBTRegressor(maxIter=rounds, stepSize=rate, maxDepth=depth, minInstancesPerNode=min_rows, seed=seed,
-                       subsamplingRate=subsample, featureSubsetStrategy=_fraction(colsample),
-                       maxBins=BOOST_MAX_BINS, checkpointInterval=10)
-    return _fit_mllib("reg_boost_shallow", est, train, prep)
-
-
-def _fraction(f: float) -> str:
-    return "all" if f >= 1.0 else str(f)

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from smogcast.models import classifiers as C
-from smogcast.models import knn
+from smogcast.models import boosting, knn
 from smogcast.models import regressors as R
 
 REGRESSORS: dict[str, Callable] = {
@@ -16,8 +17,8 @@ REGRESSORS: dict[str, Callable] = {
     "reg_knn": knn.fit_knn,
     "reg_tree": R.fit_tree,
     "reg_forest": R.fit_forest,
-    "reg_boost_depthwise": R.fit_boost_depthwise,
-    "reg_boost_shallow": R.fit_boost_shallow,
+    "reg_boost_depthwise": partial(boosting.fit, "reg_boost_depthwise"),
+    "reg_boost_shallow": partial(boosting.fit, "reg_boost_shallow"),
 }
 
 APPROXIMATE_REGRESSORS: dict[str, Callable] = {
@@ -30,8 +31,8 @@ CLASSIFIERS: dict[str, Callable] = {
     "clf_linear_svm": C.fit_linear_svm,
     "clf_tree": C.fit_tree,
     "clf_forest": C.fit_forest,
-    "clf_boost_depthwise": C.fit_boost_depthwise,
-    "clf_boost_shallow": C.fit_boost_shallow,
+    "clf_boost_depthwise": partial(boosting.fit, "clf_boost_depthwise"),
+    "clf_boost_shallow": partial(boosting.fit, "clf_boost_shallow"),
 }
 
 # Classifiers that never use class weights, so their balanced and unbalanced fits agree.

@@ -1,5 +1,7 @@
 """Boosted trees that share their passes: the chosen splits, independence of layout, and fits side by side."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 
@@ -38,6 +40,8 @@ def test_fits_side_by_side_equal_fits_alone_in_any_layout(spark):
     settings = Settings(rounds=12, rate=0.3, leaves=6, min_rows=5)
     start = [0.0, 0.0, 0.0]
     alone = grow(_rows(spark, x, y).coalesce(1), [settings], [start], 3)[0]
+    # Passes by level until few rows are left give the same trees as whole trees in one task.
+    assert grow(_rows(spark, x, y).repartition(3), [replace(settings, rounds=3)], [start], 3, task_rows=40)[0] == alone[:9]
     half = _rows(spark, x[:150], y[:150], fit=1)
     both = grow(_rows(spark, x, y).repartition(5).union(half), [settings, Settings(rounds=2, depth=2)], [start, start], 3)
     assert both[0] == alone
