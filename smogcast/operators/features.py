@@ -60,6 +60,12 @@ def assemble(pre_drop: DataFrame) -> DataFrame:
     return pre_drop.where(structural_complete(pre_drop)).select(*FEATURE_COLUMNS)
 
 
+def scorable(pre_drop: DataFrame) -> DataFrame:
+    """Rows that can be forecast from: as :func:`assemble`, but tomorrow's values need not be known yet."""
+    inputs = [c for c in S.STRUCTURAL_COLUMNS if not c.startswith("target_")]
+    return pre_drop.dropna(subset=inputs).select(*FEATURE_COLUMNS)
+
+
 def build_features(city_day: DataFrame) -> DataFrame:
     """City-day series → feature table (one row per city-day with aqi on days T-7 ... T+1)."""
     return assemble(add_features(city_day))
