@@ -61,10 +61,11 @@ def fit_linear(train: DataFrame, prep: Preparation | None = None, **_) -> Fitted
 
 
 def fit_ridge(train: DataFrame, prep: Preparation | None = None, alpha: float = 1.0, **_) -> Fitted:
+    # A constant input makes the normal equations singular; MLlib then iterates, up to this tolerance.
     n, sy = _label_stats(train)
     reg = alpha * sy / n if n else 0.0
     est = LinearRegression(regParam=reg, elasticNetParam=0.0, standardization=False, solver="normal",
-                           fitIntercept=True)
+                           fitIntercept=True, maxIter=5000, tol=1e-12)
     return _fit_mllib("reg_ridge", est, train, prep)
 
 
