@@ -61,7 +61,8 @@ def _emit_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
-    return np.bitwise_count(a ^ b) <= max_bits
+    # Of a signed number, NumPy would count the bits of its absolute value.
+    return np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
 
 
 def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

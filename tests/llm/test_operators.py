@@ -148,6 +148,21 @@ def test_near_duplicates_match_all_pairs(documents, nothing, bucket_rows):
     assert Counter(r["doc_id"] for r in kept.collect()) == Counter({*component.values(), None})
 
 
+@pytest.mark.parametrize("pairs, bucket_rows", [(10, 20_000), (100, 20_000), (100, 50)], ids=["small", "large", "split"])
+def test_links_between_fingerprints_that_differ_in_the_top_bit(spark, pairs, bucket_rows):
+    # Different pairs are far apart in the first 24 bits. All share the last 40 bits, and so one bucket;
+    # the 0b111 sets the two of a pair apart in every other key.
+    words = np.arange(pairs) << 12 | golay.PARITIES[:pairs] ^ 0b111
+    rows = []
+    for i, word in enumerate(words.tolist()):
+        first = word << 40 | 0xFFFFFF << 16
+        second = first ^ 1 << 63 ^ 1 << 43 + i % 20 ^ (1 << 43 + (i + 1) % 20 if i % 2 else 0)
+        rows += [(int(np.uint64(fp).astype(np.int64)), 2 * i + j) for j, fp in enumerate((first, second))]
+    nodes = spark.createDataFrame(rows, "fp long, node long")
+    links = simhash.fingerprint_links(nodes, 3, bucket_rows).collect()
+    assert {frozenset(r) for r in links} == {frozenset((2 * i, 2 * i + 1)) for i in range(pairs)}
+
+
 def test_packing_keeps_every_token_once(documents, nothing):
     from tokenizers import Tokenizer
 
