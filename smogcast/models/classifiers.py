@@ -35,12 +35,13 @@ from smogcast.models.base import (
     Fitted,
     balanced_weight_map,
     class_counts,
+    fixed_layout,
     index_to_category,
     label_index,
     weight_column,
 )
 from smogcast.models.prep import Preparation, fit_preparation
-from smogcast.models.regressors import FOREST_MAX_BINS, TREE_MAX_BINS, TREE_MAX_DEPTH
+from smogcast.models.regressors import TREE_MAX_BINS, TREE_MAX_DEPTH
 
 SEVERE = len(S.CATEGORIES) - 1
 
@@ -197,9 +198,9 @@ def fit_forest(train: DataFrame, prep: Preparation | None = None, balanced: bool
     prep = prep or fit_preparation(train)
     p = len(prep.columns)
     est = RandomForestClassifier(numTrees=num_trees, featureSubsetStrategy=str(max(1, math.isqrt(p))),
-                                 impurity="gini", maxDepth=TREE_MAX_DEPTH, maxBins=FOREST_MAX_BINS, bootstrap=True,
+                                 impurity="gini", maxDepth=TREE_MAX_DEPTH, maxBins=TREE_MAX_BINS, bootstrap=True,
                                  seed=seed, maxMemoryInMB=1024, cacheNodeIds=True)
-    return _fit_mllib("clf_forest", est, train, prep, balanced)
+    return _fit_mllib("clf_forest", est, fixed_layout(train), prep, balanced)
 
 
 # ---------------------------------------------------------------- Gaussian naive Bayes

@@ -24,14 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
-from smogcast.models.base import TARGET, Fitted, prepared
+from smogcast.models.base import TARGET, Fitted, fixed_layout, prepared
 from smogcast.models.prep import Preparation
 
 TREE_MAX_DEPTH = 30  # the deepest tree MLlib grows; stands in for "unlimited"
 TREE_MAX_BINS = 256
-# Forests grow many deep trees; fewer candidate splits per input keep each level's
-# statistics small enough to train many nodes per pass.
-FOREST_MAX_BINS = 32
 
 
 def _label_stats(train: DataFrame) -> tuple[int, float]:
@@ -96,6 +93,6 @@ def fit_tree(train: DataFrame, prep: Preparation | None = None, seed: int = S.SE
 def fit_forest(train: DataFrame, prep: Preparation | None = None, seed: int = S.SEED, num_trees: int = 100,
                **_) -> Fitted:
     est = RandomForestRegressor(numTrees=num_trees, featureSubsetStrategy="all", maxDepth=TREE_MAX_DEPTH,
-                                maxBins=FOREST_MAX_BINS, bootstrap=True, subsamplingRate=1.0, seed=seed,
+                                maxBins=TREE_MAX_BINS, bootstrap=True, subsamplingRate=1.0, seed=seed,
                                 maxMemoryInMB=1024, cacheNodeIds=True)
-    return _fit_mllib("reg_forest", est, train, prep)
+    return _fit_mllib("reg_forest", est, fixed_layout(train), prep)

@@ -6,9 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
-from smogcast.models import roster
+from smogcast.models import base, roster
 from smogcast.models.prep import fit_preparation
 from smogcast.operators.features import FEATURE_COLUMNS
 
@@ -235,3 +237,28 @@ def test_tree_fits_training_rows(spark, split):
     lo, hi = train.agg({"target_aqi": "min"}).first()[0], train.agg({"target_aqi": "max"}).first()[0]
     preds = [r["prediction"] for r in reg.predict(train).collect()]
     assert min(preds) >= lo - 1e-9 and max(preds) <= hi + 1e-9
+
+
+@pytest.mark.parametrize("name, column", [("reg_forest", "prediction"), ("clf_forest", "predicted_bucket")])
+def test_forests_do_not_depend_on_how_rows_are_stored(split, monkeypatch, name, column):
+    monkeypatch.setattr(base, "LAYOUT_ROWS", 100)
+    train, test = split
+    stored = train.coalesce(1).sortWithinPartitions("aqi"), train.repartition(5)
+    first, second = (_predictions(roster.fit(name, rows, num_trees=5), test, column) for rows in stored)
+    assert first == (pytest.approx(second) if name == "reg_forest" else second)
+
+
+@pytest.mark.parametrize("name, column", [("reg_forest", "prediction"), ("clf_forest", "predicted_bucket")])
+def test_forests_tell_rare_high_days_apart(spark, name, column):
+    rank = F.row_number().over(Window.orderBy("date", "city_id")).cast("double")
+    high = F.col("rank") > 396
+    days = made_up_features(spark, duplicates=0).withColumn("rank", rank).withColumns(
+        {c: F.col("rank") for c in S.NUMERIC_INPUTS} | {
+            "season": F.lit("Winter"), "target_aqi": F.when(high, 450.0).otherwise(80.0),
+            "target_bucket": F.when(high, _bucket(450)).otherwise(_bucket(80))})
+    fitted = roster.fit(name, days, num_trees=30, balanced=False)
+    rare, usual = (_predictions(fitted, days.where(f"rank between {lo} and {hi}"), column) for lo, hi in ((398, 400), (370, 394)))
+    if name == "reg_forest":
+        assert min(rare) > 300 and max(usual) < 100
+    else:
+        assert {*rare} == {_bucket(450)} and {*usual} == {_bucket(80)}
