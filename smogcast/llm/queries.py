@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.llm import impact_search, langid, mixing, packing, pii, quality_model, quality_rules, sharding, simhash, warc
+from smogcast.llm import (
+    filter_audit, impact_search, langid, mixing, packing, pii, quality_model, quality_rules, sharding, simhash, vector_dedup, warc)
 
 TOKENIZER = "word_bpe_49k.json"
 SHARDS = 24
@@ -119,3 +120,15 @@ def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_documents(_table(spark, data_dir, "documents"), SHARDS)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def audited_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove, repeat and cost in every order, for each source."""
+    failures = filter_audit.text_failures(F.col("text"))
+    judged = filter_audit.judge_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"), failures)
+    return filter_audit.audit_filters(judged, [*failures, "E"])
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every embedding, by cosines of 0.9 or more, and how many others it links with."""
+    return vector_dedup.near_duplicate_vectors(_table(spark, data_dir, "embeddings"), threshold=0.9)

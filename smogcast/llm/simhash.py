@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.llm.common import limit_text_batches
-from smogcast.llm.components import connected_components
+from smogcast.llm.components import connected_components, least_reachable
 from smogcast.llm.golay import MAX_DISTANCE, fuzzy_keys
 from smogcast.session import materialize
 
@@ -65,22 +65,6 @@ def _close(a: np.ndarray, b: np.ndarray, max_bits: int) -> np.ndarray:
     return np.bitwise_count((a ^ b).view(np.uint64)) <= max_bits
 
 
-def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Least reachable position of each of ``n`` positions over the links ``a``-``b``."""
-    label = np.arange(n)
-    while len(a):
-        low = np.minimum(label[a], label[b])
-        before = label.copy()
-        np.minimum.at(label, label[a], low)
-        np.minimum.at(label, label[b], low)
-        np.minimum.at(label, a, low)
-        np.minimum.at(label, b, low)
-        label = label[label]
-        if np.array_equal(before, label):
-            break
-    return label
-
-
 def _small_links(bucket: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """A spanning star of each linked set within small buckets: positions and their roots."""
     found = []
@@ -94,7 +78,7 @@ def _small_links(bucket: np.ndarray, fp: np.ndarray, max_bits: int) -> tuple[np.
     if not found:
         return np.empty(0, np.int64), np.empty(0, np.int64)
     a = np.concatenate([x for x, _ in found])
-    roots = _roots(len(fp), a, np.concatenate([x + s for x, s in found]))
+    roots = least_reachable(len(fp), a, np.concatenate([x + s for x, s in found]))
     moved = np.flatnonzero(roots != np.arange(len(fp)))
     return moved, roots[moved]
 
