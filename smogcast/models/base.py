@@ -64,6 +64,7 @@ class Fitted:
     classes: list[int] = field(default_factory=list)
     predict_fn: Any = None
     extra: dict = field(default_factory=dict)
+    seconds: float | None = None  # the fit's own time, where it is known
 
     def predict(self, df: DataFrame) -> DataFrame:
         return self.predict_fn(self, df)

@@ -4,9 +4,11 @@ Cross-validation needs one boosted model per fold, setting and category. Fitted
 them costs hundreds of small Spark jobs. Here all fits share their passes: one pass sums the
 gradients for every open node of every tree, and brings all trees a level further. Once the open nodes
 of a tree hold few enough rows for one task, a single pass grows all the rest of it. A fit whose trees
-are complete goes on to its next round without waiting for the others.
+are complete goes on to its next round without waiting for the others. Where all the rows of a fit are
+that few, one task grows all its rounds, and the fits are spread over the cores.
 
-Inputs are cut into at most 256 bins once per fit, by quantiles of that fit's own rows. Partitions sum
+Fits on the same rows share one table, whose inputs are cut into at most 256 bins once, by quantiles of
+those rows. Each fit only adds its own scores to it. Partitions sum
 gradients by node, input and bin; those sums are added up by tree, and only the trees reach the
 Spark driver. Gradients are rounded to a fixed step, so that their sums do not depend on the order
 of the rows: the same rows give the same trees however they are partitioned.
@@ -15,7 +17,9 @@ of the rows: the same rows give the same trees however they are partitioned.
 from __future__ import annotations
 
 import math
+import pickle
 import random
+import time
 from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass, field, fields, replace
 from functools import reduce
@@ -46,9 +50,10 @@ SAVED_ROUNDS = 10  # the rows' scores are written anew after so many rounds
 GRADIENT_STEP = 2.0**-20
 BLOCK_ROWS = 50_000  # a fit's rows are dealt to as many partitions as it has blocks of this size
 TASK_ROWS = 50_000  # a tree whose open nodes hold no more rows than this is completed in one task
+SUMS_HELD = 16 << 20  # numbers that a task adds up before it passes them on
 TREES = ("fit int, output int, feature array<int>, cut array<double>, left array<int>, value array<double>, open array<int>, "
          "rows long, level int")
-BLOCKS = "fit int, n int, bins binary, y binary, w binary, draw binary, score binary"
+BLOCKS = "data int, n int, bins binary, y binary, w binary, draw binary, score binary"
 
 
 @dataclass(frozen=True)
@@ -148,11 +153,19 @@ class Progress:
     def unsaved(self) -> list[list[tuple]]:
         return self.packed[self.saved:]
 
-    def allowed_inputs(self) -> np.ndarray:
-        """The inputs that this round's trees may split on."""
-        count = max(1, round(self.settings.colsample * self.inputs))
-        drawn = random.Random(f"{self.settings.seed}-{len(self.rounds)}").sample(range(self.inputs), count)
-        return np.isin(np.arange(self.inputs), drawn)
+
+class Grown(NamedTuple):
+    """A complete fit: its trees, and its own time where one task grew them all."""
+
+    trees: list[list]
+    seconds: float | None = None
+
+
+def allowed_inputs(settings: Settings, inputs: int, number: int) -> np.ndarray:
+    """The inputs that the trees of round ``number`` may split on."""
+    count = max(1, round(settings.colsample * inputs))
+    drawn = random.Random(f"{settings.seed}-{number}").sample(range(inputs), count)
+    return np.isin(np.arange(inputs), drawn)
 
 
 def leaf_of(tree: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
@@ -168,22 +181,22 @@ def leaf_of(tree: Sequence[np.ndarray], x: np.ndarray) -> np.ndarray:
 
 
 def _to_blocks(cuts: dict[int, list[np.ndarray]], start: dict[int, list[float]]):
-    """Rows as blocks of one fit each, with binned inputs and the scores before the first round."""
+    """Rows as blocks of one table each, with binned inputs and all its fits' scores before the first round."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for fit, rows in batch.groupby("fit"):
+            for data, rows in batch.groupby("data"):
                 x = np.stack(rows["x"].to_numpy())
-                bins = np.stack([np.searchsorted(c, x[:, j]) for j, c in enumerate(cuts[fit])], axis=1)
-                score = np.tile(np.array(start[fit], np.float64), (len(rows), 1))
-                yield pd.DataFrame([(fit, len(rows), bins.astype(np.uint8).tobytes(), rows["y"].to_numpy(np.float64).tobytes(),
+                bins = np.stack([np.searchsorted(c, x[:, j]) for j, c in enumerate(cuts[data])], axis=1)
+                score = np.tile(np.array(start[data], np.float64), (len(rows), 1))
+                yield pd.DataFrame([(data, len(rows), bins.astype(np.uint8).tobytes(), rows["y"].to_numpy(np.float64).tobytes(),
                                      rows["w"].to_numpy(np.float64).tobytes(), rows["draw"].to_numpy(np.int64).tobytes(),
-                                     score.tobytes())], columns=["fit", "n", "bins", "y", "w", "draw", "score"])
+                                     score.tobytes())], columns=["data", "n", "bins", "y", "w", "draw", "score"])
     return run
 
 
-def _scores(block, bins: np.ndarray, rounds: list[list[tuple]]) -> np.ndarray:
-    """The block's scores after ``rounds`` more rounds."""
-    score = np.frombuffer(block.score).reshape(block.n, -1).copy()
+def _scores(block, bins: np.ndarray, part: slice, rounds: list[list[tuple]]) -> np.ndarray:
+    """The block's scores for the fit that owns this part of its columns, after ``rounds`` more rounds."""
+    score = np.frombuffer(block.score).reshape(block.n, -1)[:, part].copy()
     for trees in rounds:
         for c, tree in enumerate(trees):
             score[:, c] += tree[3][leaf_of(tree, bins)]
@@ -194,10 +207,11 @@ def _bins(block) -> np.ndarray:
     return np.frombuffer(block.bins, np.uint8).reshape(block.n, -1)
 
 
-def _save_scores(unsaved: dict[int, list]):
+def _save_scores(unsaved: dict[int, list[tuple[slice, list]]]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["score"] = [_scores(b, _bins(b), unsaved[b.fit]).tobytes() for b in batch.itertuples()]
+            batch["score"] = [np.concatenate([_scores(b, _bins(b), part, rounds) for part, rounds in unsaved[b.data]],
+                                             axis=1).tobytes() for b in batch.itertuples()]
             yield batch
     return run
 
@@ -230,48 +244,44 @@ def _node_sums(tree: Tree, bins: np.ndarray, gradients: np.ndarray) -> np.ndarra
     return np.stack([*(np.bincount(cells, np.repeat(g[rows], d), size) for g in gradients), np.bincount(cells, minlength=size)])
 
 
-def _sum_gradients(work: dict[int, dict]):
-    """What each partition adds to the trees in growth.
+def _sum_gradients(work: dict[int, dict[int, dict]]):
+    """What each partition adds to the trees in growth, given by table and fit.
 
     For a tree that one task can complete, these are the bins and gradients of its rows; for any other,
     the sums by open node, input and bin, without empty cells.
     """
     columns = ["fit", "output", "cells", "sums"]
 
-    def flush(fit: int, sums: dict[int, np.ndarray]) -> pd.DataFrame:
+    def flush(sums: dict[tuple[int, int], np.ndarray]) -> pd.DataFrame:
         rows = []
-        for output, total in sums.items():
+        for key, total in sums.items():
             cells = np.flatnonzero(total[2])
-            rows.append((fit, output, cells.astype(np.int32).tobytes(), total[:, cells].tobytes()))
+            rows.append((*key, cells.astype(np.int32).tobytes(), total[:, cells].tobytes()))
         return pd.DataFrame(rows, columns=columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        fit, sums = None, {}
-        for batch in batches:
-            for block in batch.itertuples():
-                if block.fit not in work:
-                    continue
-                if block.fit != fit:
-                    if sums:
-                        yield flush(fit, sums)
-                    fit, sums = block.fit, {}
-                job, bins = work[fit], _bins(block)
-                gradients = np.stack(_gradients(
-                    _scores(block, bins, job["unsaved"]), np.frombuffer(block.y), np.frombuffer(block.w)))
-                if job["subsample"] < 1:
-                    part = _drawn(np.frombuffer(block.draw, np.int64), job["round"], job["subsample"])
-                    bins, gradients = bins[part], gradients[:, part]
-                whole = []
-                for output, tree in job["growing"].items():
-                    if tree.rows <= job["task_rows"]:
-                        inside = np.isin(leaf_of(tree.arrays(), bins), tree.open)
-                        whole.append((fit, output, bins[inside].tobytes(), gradients[:, inside, output].tobytes()))
-                    else:
-                        sums[output] = sums.get(output, 0) + _node_sums(tree, bins, gradients[:, :, output])
-                if whole:
-                    yield pd.DataFrame(whole, columns=columns)
+        sums: dict[tuple[int, int], np.ndarray] = {}
+        for block, fit, job in ((b, *item) for batch in batches for b in batch.itertuples() for item in work.get(b.data, {}).items()):
+            bins = _bins(block)
+            gradients = np.stack(_gradients(
+                _scores(block, bins, job["part"], job["unsaved"]), np.frombuffer(block.y), np.frombuffer(block.w)))
+            if job["subsample"] < 1:
+                part = _drawn(np.frombuffer(block.draw, np.int64), job["round"], job["subsample"])
+                bins, gradients = bins[part], gradients[:, part]
+            whole = []
+            for output, tree in job["growing"].items():
+                if tree.rows <= job["task_rows"]:
+                    inside = np.isin(leaf_of(tree.arrays(), bins), tree.open)
+                    whole.append((fit, output, bins[inside].tobytes(), gradients[:, inside, output].tobytes()))
+                else:
+                    sums[fit, output] = sums.get((fit, output), 0) + _node_sums(tree, bins, gradients[:, :, output])
+            if whole:
+                yield pd.DataFrame(whole, columns=columns)
+            if sum(x.size for x in sums.values()) > SUMS_HELD:
+                yield flush(sums)
+                sums = {}
         if sums:
-            yield flush(fit, sums)
+            yield flush(sums)
     return run
 
 
@@ -308,6 +318,38 @@ def _choose(total: np.ndarray, settings: Settings, allowed: np.ndarray) -> list[
     return chosen
 
 
+def _complete(tree: Tree, bins: np.ndarray, gradients: np.ndarray, settings: Settings, allowed: np.ndarray) -> Tree:
+    """Grow all that is left of a tree, from all the rows in its open leaves."""
+    while tree.open:
+        tree.split(_choose(_node_sums(tree, bins, gradients), settings, allowed), settings)
+    return tree
+
+
+def _grow_alone(settings: Sequence[Settings], start: Sequence[Sequence[float]]):
+    """All rounds of each fit, from all its rows; a partition holds the rows of one fit."""
+    def fitted(fit: int, parts: pd.DataFrame) -> tuple:
+        began, own = time.perf_counter(), settings[fit]
+        bins = np.concatenate([_bins(p) for p in parts.itertuples()])
+        y, w, draw = (np.concatenate([np.frombuffer(p, kind) for p in parts[c]])
+                      for c, kind in (("y", np.float64), ("w", np.float64), ("draw", np.int64)))
+        score, rounds = np.tile(np.array(start[fit], np.float64), (len(y), 1)), []
+        for number in range(own.rounds):
+            gradients = np.stack(_gradients(score, y, w))
+            part = _drawn(draw, own.seed + number, own.subsample) if own.subsample < 1 else np.ones(len(y), dtype=bool)
+            allowed = allowed_inputs(own, bins.shape[1], number)
+            rounds.append([_complete(Tree(rows=len(y)), bins[part], gradients[:, part, c], own, allowed)
+                           for c in range(score.shape[1])])
+            for c, tree in enumerate(rounds[-1]):
+                score[:, c] += np.array(tree.value)[leaf_of(tree.arrays(), bins)]
+        return fit, pickle.dumps(rounds), time.perf_counter() - began
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = list(batches)
+        for fit, parts in pd.concat(blocks).groupby("fit") if blocks else ():
+            yield pd.DataFrame([fitted(fit, parts)], columns=["fit", "rounds", "seconds"])
+    return run
+
+
 def _grow_trees(work: dict[int, dict]):
     """Bring each tree a level further, or to its end, from its parts, which arrive one after another."""
     def grown(fit: int, output: int, parts: list | np.ndarray) -> tuple:
@@ -316,8 +358,7 @@ def _grow_trees(work: dict[int, dict]):
         if isinstance(parts, list):
             bins = np.concatenate([np.frombuffer(p.cells, np.uint8).reshape(-1, len(allowed)) for p in parts])
             gradients = np.concatenate([np.frombuffer(p.sums).reshape(2, -1) for p in parts], axis=1)
-            while tree.open:
-                tree.split(_choose(_node_sums(tree, bins, gradients), settings, allowed), settings)
+            _complete(tree, bins, gradients, settings, allowed)
         else:
             tree.split(_choose(parts, settings, allowed), settings)
         return fit, output, *astuple(tree)
@@ -344,53 +385,93 @@ def _grow_trees(work: dict[int, dict]):
 
 
 def _cut_points(rows: DataFrame, inputs: int) -> tuple[dict[int, list[np.ndarray]], dict[int, int]]:
-    """Per fit and input, at most 255 values between the bins (a value belongs below its own cut); and each fit's rows."""
+    """Per table and input, at most 255 values between the bins (a value belongs below its own cut); and each table's rows."""
     shares = F.array(*(F.lit(i / BINS) for i in range(1, BINS)))
-    found = rows.groupBy("fit").agg(F.count("*").alias("n"), *(
+    found = rows.groupBy("data").agg(F.count("*").alias("n"), *(
         F.percentile_approx(F.get("x", F.lit(j)), shares, QUANTILE_ACCURACY).alias(f"q{j}") for j in range(inputs))).collect()
-    return ({r["fit"]: [np.unique(r[f"q{j}"]) for j in range(inputs) if r[f"q{j}"] is not None] for r in found},
-            {r["fit"]: r["n"] for r in found})
+    return ({r["data"]: [np.unique(r[f"q{j}"]) for j in range(inputs) if r[f"q{j}"] is not None] for r in found},
+            {r["data"]: r["n"] for r in found})
 
 
 def _dealt(rows: DataFrame, counts: dict[int, int]) -> DataFrame:
-    """Each fit's rows together, in as many partitions as they fill."""
+    """Each table's rows together, in as many partitions as they fill."""
     blocks = {i: -(-n // BLOCK_ROWS) for i, n in sorted(counts.items())}
     firsts = dict(zip(blocks, accumulate(blocks.values(), initial=0)))
     if not blocks:
         return rows
-    width, first = (F.create_map(*(F.lit(v) for item in m.items() for v in item))[F.col("fit")] for m in (blocks, firsts))
+    width, first = (F.create_map(*(F.lit(v) for item in m.items() for v in item))[F.col("data")] for m in (blocks, firsts))
     part = first + F.pmod(F.monotonically_increasing_id(), width)
     return rows.withColumn("_part", part.cast("int")).repartitionById(sum(blocks.values()), "_part").drop("_part")
 
 
+def _exploded(blocks: DataFrame, fits: dict[int, list[int]]) -> DataFrame:
+    """The blocks of some tables once for each of their fits, with every fit in a partition of its own."""
+    members = F.create_map(*(x for data, own in fits.items() for x in (F.lit(data), F.array(*map(F.lit, own)))))
+    order = {fit: i for i, fit in enumerate(f for own in fits.values() for f in own)}
+    place = F.create_map(*(F.lit(x) for item in order.items() for x in item))
+    found = blocks.where(F.col("data").isin(*fits)).withColumn("fit", F.explode(members[F.col("data")]))
+    return found.repartitionById(len(order), place[F.col("fit")])
+
+
 def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence[float]], inputs: int,
-         task_rows: int = TASK_ROWS) -> list[list[list]]:
-    """Boost all fits of ``rows`` (``fit, x, y, w``) together, from the scores ``start`` of each.
+         tables: Sequence[int] | None = None, task_rows: int = TASK_ROWS) -> list[Grown]:
+    """Boost all fits together, from the scores ``start`` of each.
 
-    A fit with one starting score is a regression of ``y``; one with more classifies, and ``y`` is the
-    class index. Returns each fit's trees as ``(output, feature, cut, left, value)`` lists, where rows
-    with an input above the cut go to the right.
+    ``rows(data, x, y, w)`` holds one or more tables; fit i uses the table ``tables[i]``, by default i. A
+    fit with one starting score is a regression of ``y``; one with more classifies, and ``y`` is the class
+    index. Returns each fit's trees as ``(output, feature, cut, left, value)`` lists, where rows with an
+    input above the cut go to the right.
     """
+    tables = tables or range(len(settings))
     rows = materialize(rows.withColumn("draw", F.xxhash64("x", "y")), "boosting-rows")
     cuts, counts = _cut_points(rows, inputs)
-    blocks = materialize(_dealt(rows, counts).mapInPandas(_to_blocks(cuts, dict(enumerate(start))), BLOCKS), "boosting-blocks").persist()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    fits = {i: Progress(settings[i], len(start[i]), len(cuts[i]), counts[i]) for i in cuts}
+    members = {data: [i for i, t in enumerate(tables) if t == data] for data in cuts}
+    small = {data: fits for data, fits in members.items() if counts[data] <= task_rows and fits}
+    large = {data: fits for data, fits in members.items() if data not in small}
+    parts = {fit: slice(at, at + len(start[fit])) for fits in large.values()
+             for fit, at in zip(fits, accumulate((len(start[f]) for f in fits), initial=0))}
+    first = {data: [x for fit in large.get(data, ()) for x in start[fit]] for data in members}
+    blocks = materialize(_dealt(rows, counts).mapInPandas(_to_blocks(cuts, first), BLOCKS), "boosting-blocks")
+
+    def named(fit: int, rounds: list[list[Tree]], seconds: float | None = None) -> Grown:
+        own = cuts[tables[fit]]
+        value = lambda j, b: float(own[j][int(b)]) if j >= 0 else 0.0
+        return Grown([[c, t.feature, list(map(value, t.feature, t.cut)), t.left, t.value]
+                      for trees in rounds for c, t in enumerate(trees)], seconds)
+
+    done = {}
+    if small:
+        alone = _exploded(blocks, small).mapInPandas(_grow_alone(settings, start), "fit int, rounds binary, seconds double")
+        done = {r["fit"]: named(r["fit"], pickle.loads(r["rounds"]), r["seconds"]) for r in alone.collect()}
+    if large:
+        fits = {i: Progress(settings[i], len(start[i]), len(cuts[data]), counts[data]) for data, own in large.items() for i in own}
+        _grow_in_passes(blocks.where(F.col("data").isin(*large)), fits, large, parts, task_rows)
+        done |= {i: named(i, f.rounds) for i, f in fits.items()}
+    return [done.get(i, Grown([])) for i in range(len(settings))]
+
+
+def _grow_in_passes(blocks: DataFrame, fits: dict[int, Progress], members: dict[int, list[int]], parts: dict[int, slice],
+                    task_rows: int) -> None:
+    """Grow fits whose rows are too many for one task; each pass serves all trees that are in growth."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    blocks = blocks.persist()
     for fit in fits.values():
         fit.next_round()
     while running := {i: f for i, f in fits.items() if not f.done}:
         if any(len(f.rounds) - f.saved >= SAVED_ROUNDS for f in running.values()):
             old = blocks
-            blocks = materialize(
-                blocks.mapInPandas(_save_scores({i: f.unsaved() for i, f in fits.items()}), BLOCKS), "boosting-blocks").persist()
+            unsaved = {data: [(parts[i], fits[i].unsaved()) for i in own] for data, own in members.items()}
+            blocks = materialize(blocks.mapInPandas(_save_scores(unsaved), BLOCKS), "boosting-blocks").persist()
             old.unpersist()
             for f in fits.values():
                 f.saved = len(f.rounds)
         growing = {i: {c: t for c, t in enumerate(f.growing) if t.open} for i, f in running.items()}
-        summed = {i: {"unsaved": f.unsaved(), "round": f.settings.seed + len(f.rounds), "subsample": f.settings.subsample,
+        summed = {data: {i: {
+            "unsaved": fits[i].unsaved(), "round": fits[i].settings.seed + len(fits[i].rounds), "part": parts[i],
+            "subsample": fits[i].settings.subsample, "growing": growing[i], "task_rows": task_rows} for i in own if i in running}
+            for data, own in members.items()}
+        chosen = {i: {"settings": f.settings, "allowed": allowed_inputs(f.settings, f.inputs, len(f.rounds)),
                       "growing": growing[i], "task_rows": task_rows} for i, f in running.items()}
-        chosen = {i: {"settings": f.settings, "allowed": f.allowed_inputs(), "growing": growing[i], "task_rows": task_rows}
-                  for i, f in running.items()}
         sums = blocks.mapInPandas(_sum_gradients(summed), "fit int, output int, cells binary, sums binary")
         tasks = min(cores, sum(map(len, growing.values())))
         trees = (sums.repartition(tasks, "fit", "output").sortWithinPartitions("fit", "output")
@@ -405,38 +486,45 @@ def grow(rows: DataFrame, settings: Sequence[Settings], start: Sequence[Sequence
                 f.next_round()
     blocks.unpersist()
 
-    def with_values(fit: int, tree: Tree) -> list[float]:
-        return [float(cuts[fit][j][int(b)]) if j >= 0 else 0.0 for j, b in zip(tree.feature, tree.cut)]
-
-    return [[[c, t.feature, with_values(i, t), t.left, t.value] for trees in fits[i].rounds for c, t in enumerate(trees)]
-            if i in fits else [] for i in range(len(settings))]
-
 
 def fit_together(jobs: Sequence[tuple[str, DataFrame, Preparation | None, dict]]) -> list[Fitted]:
     """Fit several boosted models in shared passes; each job is ``(name, train, prep, settings)``.
 
     ``balanced`` weights the categories evenly; the depth-wise classifier is never weighted.
     """
-    fitted, start, parts = [], [], []
-    for i, (name, train, prep, params) in enumerate(jobs):
-        prep = prep or fit_preparation(train)
-        rows = prep.transform(train, as_array="x")
-        if name.startswith("reg_"):
-            start.append([train.agg(F.avg(TARGET)).first()[0] or 0.0])
-            y, w = F.col(TARGET).cast("double"), F.lit(1.0)
-            fitted.append(Fitted(name, "regression", prep, None, [], predict))
-        else:
-            counts = class_counts(train)
-            classes, total = sorted(counts), sum(counts.values())
-            weights = balanced_weight_map(counts) if params.get("balanced", True) and name != NEVER_WEIGHTED else {}
-            start.append([math.log(counts[c] * weights.get(c, 1.0) / total) for c in classes])
-            y, w = label_index(classes), weight_column(weights)
-            fitted.append(Fitted(name, "classification", prep, None, classes, predict, {"balanced": bool(weights), "counts": counts}))
-        parts.append(rows.select(F.lit(i).alias("fit"), "x", y.alias("y"), w.alias("w")).where("y is not null"))
+    fitted, start, tables = [], [], []
+    known: dict[tuple, tuple] = {}  # each distinct table: its number, rows, starting scores and the model without trees
+    counted: dict[int, dict] = {}
+    for name, train, prep, params in jobs:
+        regression = name.startswith("reg_")
+        balanced = not regression and params.get("balanced", True) and name != NEVER_WEIGHTED
+        key = id(train), id(prep), regression, balanced
+        if key not in known:
+            own = prep or fit_preparation(train)
+            if regression:
+                first = [train.agg(F.avg(TARGET)).first()[0] or 0.0]
+                y, w, model = F.col(TARGET).cast("double"), F.lit(1.0), Fitted(name, "regression", own, None, [], predict)
+            else:
+                if id(train) not in counted:
+                    counted[id(train)] = class_counts(train)
+                counts = counted[id(train)]
+                classes, total = sorted(counts), sum(counts.values())
+                weights = balanced_weight_map(counts) if balanced else {}
+                first = [math.log(counts[c] * weights.get(c, 1.0) / total) for c in classes]
+                y, w = label_index(classes), weight_column(weights)
+                model = Fitted(name, "classification", own, None, classes, predict, {"balanced": balanced, "counts": counts})
+            rows = own.transform(train, as_array="x").select(F.lit(len(known)).alias("data"), "x", y.alias("y"), w.alias("w"))
+            known[key] = len(known), rows.where("y is not null"), first, model
+        number, _, first, model = known[key]
+        tables.append(number)
+        start.append(first)
+        fitted.append(replace(model, name=name, extra=dict(model.extra)))
     settings = [replace(MODELS[name], **{k: v for k, v in params.items() if k != "balanced"}) for name, _, _, params in jobs]
     width = max(len(f.prep.columns) for f in fitted)
-    for f, first, trees in zip(fitted, start, grow(reduce(DataFrame.union, parts), settings, start, width)):
-        f.model = {"start": first, "trees": trees}
+    rows = reduce(DataFrame.union, (table[1] for table in known.values()))
+    for f, first, grown in zip(fitted, start, grow(rows, settings, start, width, tables)):
+        f.model = {"start": first, "trees": grown.trees}
+        f.seconds = grown.seconds
     return fitted
 
 

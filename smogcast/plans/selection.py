@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
-from smogcast.models import roster
+from smogcast.models import boosting, roster
 from smogcast.models import selection as SEL
 from smogcast.operators import metrics as M
 from smogcast.operators.split import test_rows, train_rows
@@ -119,57 +121,67 @@ def _boost_params(setting: dict) -> dict:
     return params
 
 
-def boost_search(spark: SparkSession, data_dir: str, task: str, n_settings: int) -> DataFrame:
-    """Seeded random search of shallow boosting settings by cross-validated MAE or macro F1."""
-    train, _ = _parts(spark, data_dir)
-    if task == "regression":
-        space, model, metric, fixed = S.REGRESSION_BOOST_SPACE, "reg_boost_shallow", "mae", {}
-    else:
-        space, model, metric, fixed = S.CLASSIFICATION_BOOST_SPACE, "clf_boost_shallow", "macro_f1", {"balanced": True}
-    settings = SEL.random_settings(space, n_settings)
-    cands = [SEL.Candidate(str(i), model, {**fixed, **_boost_params(s)}) for i, s in enumerate(settings)]
-    res = SEL.cross_validate(train, cands)
-    metrics = SEL.REGRESSION_METRICS if task == "regression" else SEL.CLASSIFICATION_METRICS
-    board = SEL.summarize(spark, res, metrics)
-    spec = spark.createDataFrame([(str(i), str(s)) for i, s in enumerate(settings)], "label string, setting string")
-    order = F.col(f"cv_{metric}").asc() if task == "regression" else F.col(f"cv_{metric}").desc()
-    return board.join(spec, "label").withColumnRenamed("label", "trial").orderBy(order)
+def boost_search(spark: SparkSession, data_dir: str, model: str, space: dict, n_settings: int, metrics: tuple[str, ...],
+                 maximize: bool) -> DataFrame:
+    """Seeded random search of boosting settings, by the first of ``metrics`` over the five folds; best first.
+
+    All trials of a fold share one binned table. The table written is kept, so that a report can read it.
+    """
+    def build():
+        train, _ = _parts(spark, data_dir)
+        settings = SEL.random_settings(space, n_settings)
+        res = SEL.cross_validate(train, [SEL.Candidate(str(i), model, _boost_params(s)) for i, s in enumerate(settings)])
+        spec = spark.createDataFrame([(str(i), json.dumps(s)) for i, s in enumerate(settings)], "label string, setting string")
+        board = SEL.summarize(spark, res, metrics).join(spec, "label").withColumn("trial", F.col("label").cast("int"))
+        return materialize(board.select("trial", "setting", *(f"cv_{m}" for m in metrics), "fit_seconds"), f"{model}_search")
+    first = F.col(f"cv_{metrics[0]}")
+    return Stages(spark, data_dir).derived(f"{model}_search", build).orderBy(
+        first.desc_nulls_last() if maximize else first.asc_nulls_last(), "trial")
 
 
 def regression_boost_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """25 seeded settings of 1,728 for the shallow boosted regressor, by cross-validated MAE."""
-    return boost_search(spark, data_dir, "regression", 25)
+    return boost_search(spark, data_dir, "reg_boost_shallow", S.REGRESSION_BOOST_SPACE, 25, SEL.REGRESSION_METRICS, False)
 
 
 def classification_boost_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """10 seeded settings of 108 for the balanced boosted classifier, by cross-validated macro F1."""
-    return boost_search(spark, data_dir, "classification", 10)
+    return boost_search(spark, data_dir, "clf_boost_shallow", S.CLASSIFICATION_BOOST_SPACE, 10,
+                        ("macro_f1", "weighted_f1", "severe_recall"), True)
 
 
 def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tuned against default settings, per tuned model and metric, from the grid searches.
+    """Tuned against default settings, per tuned model and metric, from the grid and random searches.
 
-    For the ridge penalty (default alpha 1) and the balanced logistic inverse penalty
-    (default C 1): the cross-validated metric at the default and at the best setting, the
-    lift (improvement, positive when tuning helps), and for the tuned regressor its hold-out
-    score after refitting on all training rows.
+    For the ridge penalty (default alpha 1), the balanced logistic inverse penalty (default C 1) and
+    the two boosted models: the cross-validated metric at the default and at the best setting, the
+    lift (improvement, positive when tuning helps), and for the tuned regressors their hold-out
+    scores after refitting on all training rows.
     """
     train, test = _parts(spark, data_dir)
+    higher_better = {"r2", *SEL.CLASSIFICATION_METRICS}
     rows = []
-    searches = [
-        ("reg_ridge", "alpha", S.RIDGE_ALPHAS, "mae", False, {}, (("mae", False), ("rmse", False), ("r2", True))),
-        ("clf_logistic", "c", S.LOGISTIC_CS, "macro_f1", True, {"balanced": True},
-         (("macro_f1", True), ("weighted_f1", True), ("severe_recall", True))),
-    ]
-    for model, param, grid, metric, maximize, fixed, reported in searches:
-        summary, best, refit = SEL.grid_search(train, model, param, grid, metric, maximize, fixed=fixed)
-        by_value = {s["value"]: s for s in summary}
-        default, tuned = by_value[1.0], by_value[best]
-        holdout = SEL.score(refit, test) if refit.task == "regression" else {}
-        for m, higher_better in reported:
+
+    def report(model: str, setting: str, default: dict, tuned: dict, holdout: dict) -> None:
+        for m in SEL.REGRESSION_METRICS if model.startswith("reg_") else SEL.CLASSIFICATION_METRICS:
             lift = None
             if default[m] is not None and tuned[m] is not None:
-                lift = tuned[m] - default[m] if higher_better else default[m] - tuned[m]
-            rows.append((model, f"{param}={best!r}", m, default[m], tuned[m], lift, holdout.get(m)))
+                lift = (tuned[m] - default[m]) * (1 if m in higher_better else -1)
+            rows.append((model, setting, m, default[m], tuned[m], lift, holdout.get(m)))
+
+    for model, param, grid, metric, maximize, fixed in (
+            ("reg_ridge", "alpha", S.RIDGE_ALPHAS, "mae", False, {}),
+            ("clf_logistic", "c", S.LOGISTIC_CS, "macro_f1", True, {"balanced": True})):
+        summary, best, refit = SEL.grid_search(train, model, param, grid, metric, maximize, fixed=fixed)
+        by_value = {s["value"]: s for s in summary}
+        report(model, f"{param}={best!r}", by_value[1.0], by_value[best],
+               SEL.score(refit, test) if refit.task == "regression" else {})
+    for model, search in (("reg_boost_shallow", regression_boost_search), ("clf_boost_shallow", classification_boost_search)):
+        best = search(spark, data_dir).first().asDict()
+        metrics = SEL.REGRESSION_METRICS if model.startswith("reg_") else SEL.CLASSIFICATION_METRICS
+        default = SEL.summarize(spark, SEL.cross_validate(train, [SEL.Candidate(model, model)]), metrics).first()
+        params = _boost_params(json.loads(best["setting"]))
+        holdout = SEL.score(boosting.fit(model, train, **params), test) if model.startswith("reg_") else {}
+        report(model, best["setting"], *({m: r[f"cv_{m}"] for m in metrics} for r in (default, best)), holdout)
     return spark.createDataFrame(rows, "model string, setting string, metric string, untuned_cv double, "
                                        "tuned_cv double, lift double, holdout double")

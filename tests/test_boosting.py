@@ -5,12 +5,12 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 
-from smogcast.models.boosting import Settings, grow, score_rows
+from smogcast.models.boosting import DEPTHWISE, SHALLOW, Settings, grow, score_rows
 
 
-def _rows(spark, x, y, fit=0):
-    frame = pd.DataFrame({"fit": fit, "x": [list(map(float, r)) for r in x], "y": y.astype(float), "w": 1.0})
-    return spark.createDataFrame(frame, "fit int, x array<double>, y double, w double")
+def _rows(spark, x, y, data=0):
+    frame = pd.DataFrame({"data": data, "x": [list(map(float, r)) for r in x], "y": y.astype(float), "w": 1.0})
+    return spark.createDataFrame(frame, "data int, x array<double>, y double, w double")
 
 
 def _best_cut(x, y):
@@ -25,7 +25,7 @@ def test_first_split_and_leaf_means_match_brute_force(spark):
     x = rng.integers(0, 40, (120, 3))
     y = np.where(x[:, 1] > 17, 30, -10) + rng.integers(0, 5, 120)
     start = [float(y.mean())]
-    trees = grow(_rows(spark, x, y), [Settings(rounds=1, rate=1.0, depth=1)], [start], 3)[0]
+    trees = grow(_rows(spark, x, y), [Settings(rounds=1, rate=1.0, depth=1)], [start], 3)[0].trees
     feature, cut = _best_cut(x, y)
     assert (trees[0][1][0], trees[0][2][0]) == (feature, cut)
     below = x[:, feature] <= cut
@@ -39,12 +39,26 @@ def test_fits_side_by_side_equal_fits_alone_in_any_layout(spark):
     y = (x[:, 0] > 0) + (x[:, 1] * x[:, 0] > 0.2)
     settings = Settings(rounds=12, rate=0.3, leaves=6, min_rows=5)
     start = [0.0, 0.0, 0.0]
-    alone = grow(_rows(spark, x, y).coalesce(1), [settings], [start], 3)[0]
+    alone = grow(_rows(spark, x, y).coalesce(1), [settings], [start], 3)[0].trees
     # Passes by level until few rows are left give the same trees as whole trees in one task.
-    assert grow(_rows(spark, x, y).repartition(3), [replace(settings, rounds=3)], [start], 3, task_rows=40)[0] == alone[:9]
-    half = _rows(spark, x[:150], y[:150], fit=1)
+    assert grow(_rows(spark, x, y).repartition(3), [replace(settings, rounds=3)], [start], 3, task_rows=40)[0].trees == alone[:9]
+    half = _rows(spark, x[:150], y[:150], data=1)
     both = grow(_rows(spark, x, y).repartition(5).union(half), [settings, Settings(rounds=2, depth=2)], [start, start], 3)
-    assert both[0] == alone
-    assert len(both[1]) == 2 * 3
+    assert both[0].trees == alone
+    assert len(both[1].trees) == 2 * 3
     assert all(tree[1].count(-1) <= 6 for tree in alone)
     assert (score_rows(start, alone, x).argmax(axis=1) == y).mean() > 0.95
+
+
+def test_fits_share_a_table_whatever_its_size(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(240, 4))
+    rows = _rows(spark, x, x[:, 0] * 10 + rng.normal(size=240)).union(_rows(spark, x[:90], x[:90, 1], data=1)).repartition(4)
+    settings = [Settings(rounds=4, leaves=5, subsample=0.7, colsample=0.5), DEPTHWISE, Settings(rounds=3, depth=2), SHALLOW]
+    settings = [replace(s, rounds=min(s.rounds, 12)) for s in settings]
+    start, tables = [[0.0], [1.0], [0.5], [0.0]], [0, 0, 1, 0]
+    in_one_task = grow(rows, settings, start, 4, tables)
+    in_passes = grow(rows, settings, start, 4, tables, task_rows=30)
+    assert [g.trees for g in in_one_task] == [g.trees for g in in_passes]
+    assert all(g.seconds > 0 for g in in_one_task)
+    assert [len(g.trees) for g in in_one_task] == [4, 12, 3, 12]
