@@ -76,7 +76,7 @@ def rolling_daily_max(rows: DataFrame, halos: DataFrame) -> DataFrame:
     return both.select("*", *rolled).where(~F.col("_halo")).drop("_halo")
 
 
-def daily_values(rows: DataFrame) -> DataFrame:
+def daily_values(rows: DataFrame, counted: tuple[str, ...] = S.INDEX_POLLUTANTS) -> DataFrame:
     """One row per (station, date): means, 8-row maxima and valid-reading counts, in one aggregate."""
     aggs = []
     for p in S.POLLUTANTS:
@@ -84,20 +84,36 @@ def daily_values(rows: DataFrame) -> DataFrame:
             aggs.append(F.max(f"{p}_8h").alias(p))
         else:
             aggs.append(F.avg(p).alias(p))
-    aggs += [F.count(p).alias(f"{p}_n") for p in S.INDEX_POLLUTANTS]
+    aggs += [F.count(p).alias(f"{p}_n") for p in counted]
     return rows.groupBy("city", "state", "station", "date").agg(*aggs)
 
 
+def _located_days(hourly: DataFrame, counted: tuple[str, ...] = S.INDEX_POLLUTANTS) -> DataFrame:
+    """Daily values of the stations whose city and state are known."""
+    rows = reading_date(hourly.where(F.col("city").isNotNull() & F.col("state").isNotNull()))
+    return daily_values(rolling_daily_max(rows, day_halos(day_tails(rows))), counted)
+
+
 def build_station_day(hourly: DataFrame) -> DataFrame:
     """Hourly table → station-day table with AQI and category.
 
     Rows with a null city or state are ignored. One reading is enough for a daily value;
     no minimum-hours rule is applied.
     """
-    rows = reading_date(hourly.where(F.col("city").isNotNull() & F.col("state").isNotNull()))
-    halos = day_halos(day_tails(rows))
-    daily = daily_values(rolling_daily_max(rows, halos))
-    return with_aqi(daily).select(*STATION_DAY_COLUMNS)
+    return with_aqi(_located_days(hourly)).select(*STATION_DAY_COLUMNS)
+
+
+def station_day_min_hours(hourly: DataFrame, min_hours: int = S.MIN_HOURS) -> DataFrame:
+    """Station-days whose values need at least ``min_hours`` valid readings, beside the default AQI.
+
+    A pollutant with fewer readings on a day is null there. CO and O3 keep their own rule, six valid
+    readings of eight. ``aqi`` and ``aqi_bucket`` follow from what is left, ``default_aqi`` and
+    ``default_bucket`` from all values. Days without any value keep their row.
+    """
+    daily = with_aqi(_located_days(hourly, S.POLLUTANTS), aqi_col="default_aqi", bucket_col="default_bucket")
+    enough = {p: F.when(F.col(f"{p}_n") >= min_hours, F.col(p)) for p in S.MEAN_POLLUTANTS}
+    return with_aqi(daily.withColumns(enough)).select(
+        "city", "state", "station", "date", *S.POLLUTANTS, "aqi", "aqi_bucket", "default_aqi", "default_bucket")
 
 
 def station_day_sub_indices(station_day: DataFrame) -> DataFrame:

@@ -36,18 +36,19 @@ def conform_readings(readings: DataFrame) -> DataFrame:
     )
 
 
-def header_positions(lines: DataFrame) -> DataFrame:
-    """Per file, the 1-based position of each known raw header in its first line (0 if absent).
+def header_columns(header: Column) -> list[Column]:
+    """The 1-based position of each known raw header in a header line (0 if absent).
 
     Headers are matched by exact name, so files with reordered or missing columns are read
     correctly; unknown headers (weather, ``To Date``) are ignored.
     """
-    names = F.split(F.col("line"), ",", -1)
-    return lines.where(F.col("line_no") == 1).select(
-        "file_name",
-        *[F.array_position(names, F.lit(raw)).cast("int").alias(f"pos_{name}")
-          for raw, name in S.RAW_HEADERS.items()],
-    )
+    names = F.split(header, ",", -1)
+    return [F.array_position(names, F.lit(raw)).cast("int").alias(f"pos_{name}") for raw, name in S.RAW_HEADERS.items()]
+
+
+def header_positions(lines: DataFrame) -> DataFrame:
+    """Per file, where its first line has the known headers."""
+    return lines.where(F.col("line_no") == 1).select("file_name", *header_columns(F.col("line")))
 
 
 def _cell(cells: Column, name: str) -> Column:
@@ -63,20 +64,23 @@ def _number(text: Column) -> Column:
 
 
 def conform_station_files(lines: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
-    """Legacy raw CSV exports (one row per text line) to the common schema.
+    """Legacy raw CSV exports (one row per text line) to the common schema; line 1 of each file is its header."""
+    return conform_lines(lines, header_positions(lines), F.col("line_no") > 1, broadcast_rows)
+
 
-    Line 1 of each file is its header. The per-file header positions form a table with one
-    row per file, which is joined to the body lines (broadcast when its size allows), so
-    every line is split and typed by plain column expressions; no per-row Python.
+def conform_lines(lines: DataFrame, positions: DataFrame, is_body: Column, broadcast_rows: int | None = None) -> DataFrame:
+    """Raw CSV lines to the common schema, given where each file has its columns.
+
+    The header positions form a table with one row per file, which is joined to the body lines
+    (broadcast when its size allows), so every line is split and typed by plain column expressions;
+    no per-row Python.
     """
-    positions = header_positions(lines)
     positions = broadcast_if_small(positions) if broadcast_rows is None else broadcast_if_small(positions, broadcast_rows)
-    body = lines.where(F.col("line_no") > 1).select("file_name", "line_no", "line")
-    joined = body.join(positions, "file_name")
+    joined = lines.select("file_name", "line_no", "line").join(positions, "file_name").where(is_body)
     cells = F.split(F.col("line"), ",", -1)
     return joined.select(
         F.col("file_name").alias("station"),
         parse_timestamp(_cell(cells, "datetime")).alias("datetime"),
         *[_number(_cell(cells, p)).alias(p) for p in S.POLLUTANTS],
-        F.col("line_no").cast("bigint").alias("line_no"),
+        "line_no",
     )

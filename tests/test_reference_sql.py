@@ -12,6 +12,7 @@ PAIRS = [
     (ingest, "hourly_readings", "HOURLY_READINGS_SQL"),
     (ingest, "station_day_aqi", "STATION_DAY_AQI_SQL"),
     (ingest, "station_day_sub_indices", "STATION_DAY_SUB_INDICES_SQL"),
+    (ingest, "min_hours_station_day", "MIN_HOURS_STATION_DAY_SQL"),
     (cleaning, "city_day", "CITY_DAY_SQL"),
     (cleaning, "features", "FEATURES_SQL"),
     (cleaning, "quality_report", "QUALITY_REPORT_SQL"),
