@@ -8,7 +8,6 @@ weights. A text is judged by all its windows together.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,7 +23,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8  # of each width
 WINDOWS_AT_ONCE = 64
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -141,7 +139,7 @@ def fit_language_model(labelled: DataFrame, per_language: int = 1500, id_col: st
 
 def _judge(net: ByteNetwork | None, texts: pd.Series) -> pd.DataFrame:
     found = [(UNDETERMINED, 0.0)] * len(texts)
-    rows = [i for i, t in enumerate(texts) if net and t and LETTER.search(t)]
+    rows = [i for i, t in enumerate(texts) if net and t and any(map(str.isalpha, t))]
     if rows:
         windows = [windows_of(texts.iloc[i]) for i in rows]
         sizes = np.array([len(w) for w in windows])
@@ -160,7 +158,8 @@ def identify_languages(documents: DataFrame, net: ByteNetwork | None, text_col:
     """The documents with the predicted language and its probability, judged by the whole text.
 
     Both columns replace columns of those names. The language is ``und`` with score 0 where the
-    text is null or has no letter, or if there is no model. Every row stays, repeated ones too.
+    text is null or has no letter, or if there is no model. Every row stays, repeated ones too; an empty
+    table gives an empty result.
     """
     limit_text_batches(documents.sparkSession)
 
@@ -174,7 +173,13 @@ def identify_languages(documents: DataFrame, net: ByteNetwork | None, text_col:
 
 def keep_identified(documents: DataFrame, net: ByteNetwork | None, min_score: float = 0.5,
                     text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The documents whose language is recognised with at least ``min_score``, labelled with it."""
+    """The documents whose language is recognised with at least ``min_score``, labelled with it.
+
+    Null texts and texts without a letter go. Without a model nothing can be recognised, and every
+    document stays as it is. An empty table gives an empty result.
+    """
+    if net is None:
+        return documents
     judged = identify_languages(documents, net, text_col, "_predicted", "_score")
     kept = judged.where((F.col("_predicted") != UNDETERMINED) & (F.col("_score") >= min_score))
     return kept.withColumn(lang_col, F.col("_predicted")).select(documents.columns)

@@ -76,7 +76,7 @@ def mix_sources(documents: DataFrame, min_entropy: float | None = 0.95, max_repe
                 source_col: str = "source") -> DataFrame:
     """The documents as often as their source's weight asks for, in a random order.
 
-    Adds ``mix_pass`` (from 0; how often the document came before), ``mix_order`` (sorting by it
+    Adds, or replaces, ``mix_pass`` (from 0; how often the document came before), ``mix_order`` (sorting by it
     gives the mixed stream, in which every long enough stretch has the target shares) and
     ``mix_weight`` (that of the source). The budget is the size of the input unless given.
 
@@ -89,9 +89,8 @@ def mix_sources(documents: DataFrame, min_entropy: float | None = 0.95, max_repe
     fall on the same place and are kept or left together. An empty table gives an empty result.
     """
     source = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit("null"))
-    rows = documents.withColumn("_source", source).withColumn("_tokens", token_count(F.col(text_col)))
-    sized = materialize(rows.select("_source", "_tokens", F.col(id_col).alias("_id"),
-                                    F.octet_length(text_col).alias("_bytes")), "mix-sizes")
+    sized = materialize(documents.select(source.alias("_source"), token_count(F.col(text_col)).alias("_tokens"),
+                                         F.col(id_col).alias("_id"), F.octet_length(text_col).alias("_bytes")), "mix-sizes")
     totals = materialize(sized.groupBy("_source").agg(F.sum("_tokens").alias("tokens")), "mix-totals")
     budget = budget_tokens if budget_tokens is not None else totals.agg(F.sum("tokens")).first()[0] or 0
     weights = source_weights(totals, budget, min_entropy, max_repeats)
@@ -113,12 +112,15 @@ def mix_sources(documents: DataFrame, min_entropy: float | None = 0.95, max_repe
     plan = materialize(plan.join(ends, "_source", "left").select(
         "_source", "weight", "full", F.coalesce("end", F.lit(1 << 62)).alias("end")), "mix-ends")
 
-    own = _place(id_col, text_col, F.col("full"), seed)
-    times = F.col("full") + (own < F.col("end")).cast("long")
-    mixed = (rows.join(plan, "_source").withColumn("_times", times).where("_times > 0")
-             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.col("_times") - 1).cast("int")))))
-    order = _place(id_col, text_col, F.col("mix_pass"), seed + 1)
-    return mixed.select(*documents.columns, "mix_pass", order.alias("mix_order"), F.col("weight").alias("mix_weight"))
+    # The documents' own columns stay in a struct, whatever their names.
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), source.alias("_source"))
+    id_, text = f"row.{id_col}", f"row.{text_col}"
+    times = F.col("full") + (_place(id_, text, F.col("full"), seed) < F.col("end")).cast("long")
+    mixed = (rows.join(plan, "_source").withColumn("times", times).where("times > 0")
+             .withColumn("mix_pass", F.explode(F.sequence(F.lit(0), (F.col("times") - 1).cast("int")))))
+    order = _place(id_, text, F.col("mix_pass"), seed + 1)
+    own = [F.col(f"row.`{c}`").alias(c) for c in documents.columns if c not in ("mix_pass", "mix_order", "mix_weight")]
+    return mixed.select(*own, "mix_pass", order.alias("mix_order"), F.col("weight").alias("mix_weight"))
 
 
 def in_mixed_order(mixed: DataFrame) -> DataFrame:

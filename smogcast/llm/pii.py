@@ -92,7 +92,7 @@ def find_spans(text: str | None) -> list[tuple[str, int, int]]:
                 take("card", at, m.end(), 13 <= len(digits) <= 19 and passes_luhn(digits))
             inside = at > done["ip"] and "0" <= text[at - 1] <= "9"
             if at >= done["ip"] and not inside and (m := IP.match(text, at)):
-                take("ip", at, m.end(), all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")))
+                take("ip", at, m.end(), all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split("."))))
         elif anchor == "at":
             start = email_start(text, at, done["email"]) if at > done["email"] else at
             if start < at and (m := DOMAIN.match(text, at + 1)):
@@ -137,7 +137,7 @@ def personal_data(text: Column) -> Column:
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id_col, spans)`` for every row, with an empty array where nothing was found."""
+    """``(id_col, spans)`` for every row, with an empty array where nothing was found; no rows for an empty table."""
     limit_text_batches(documents.sparkSession)
     return documents.select(id_col, personal_data(F.col(text_col)).alias("spans"))
 
@@ -145,7 +145,8 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
 def redact_personal_data(documents: DataFrame, text_col: str = "text", length_col: str | None = "n_chars") -> DataFrame:
     """The documents with their personal data replaced; ``length_col``, if there is one, follows the text.
 
-    Null texts stay null. Every row stays, and other columns are passed through.
+    Null texts stay null. Every row stays, and other columns are passed through. An empty table gives an
+    empty result.
     """
     limit_text_batches(documents.sparkSession)
 

@@ -55,7 +55,7 @@ class CompressionModel:
         return float(self.share + (told - self.share) * min(len(text or "") / TELLING, 1))
 
 
-def rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, least: int = 15) -> tuple[np.ndarray, np.ndarray]:
+def rising_curve(x: np.ndarray, y: np.ndarray, weight: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """The best rising step function of ``y`` over ``x``, as the middles and heights of its steps.
 
     Neighbours of falling height are pooled until none is left. Steps start as ``least`` points each.
@@ -78,12 +78,12 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, per_label: int =
 
     Learns from a sample of about ``per_label`` passages of each label, drawn evenly from the labels
     and from anywhere in the texts. Half of it makes the dictionaries, half the curve from size to
-    score. The labels are drawn before they meet the texts, so no text is shuffled. Returns null if
-    a label has fewer than 20 rows, or none of the drawn ones a text.
+    score; a label with one text only uses it for both. The labels are drawn before they meet the texts, so
+    no text is shuffled. Returns null only if one of the labels has no text at all.
     """
     known = labels.where(F.col(label_col).isin(0, 1)).select(id_col, label_col)
     counts = {r[0]: r[1] for r in known.groupBy(label_col).count().collect()}
-    if min(counts.get(0, 0), counts.get(1, 0)) < 20:
+    if len(counts) < 2:
         return None
     share = F.when(F.col(label_col) == 1, per_label / counts[1]).otherwise(per_label / counts[0])
     draw = F.pmod(F.xxhash64(F.lit("passage"), id_col), F.lit(1_000_000)) / 1e6
@@ -97,13 +97,13 @@ def fit_quality_model(documents: DataFrame, labels: DataFrame, per_label: int =
         return None
     build = [sample[sample["label"] == k][::2]["passage"] for k in (1, 0)]
     model = CompressionModel(*(_dictionary(list(passages)) for passages in build))
-    rest = pd.concat([sample[sample["label"] == k][1::2] for k in (0, 1)])
+    rest = pd.concat([part[1::2] if len(part) > 1 else part for part in (sample[sample["label"] == k] for k in (0, 1))])
     x = np.array([model.difference(t) for t in rest["passage"]])
     y = rest["label"].to_numpy(dtype=float)
     whole = counts[0] + counts[1]
     weight = np.where(y == 1, counts[1] / whole / max(y.mean(), 1e-9), counts[0] / whole / max(1 - y.mean(), 1e-9))
     model.share = counts[1] / whole
-    model.differences, model.scores = rising_curve(x, y, weight)
+    model.differences, model.scores = rising_curve(x, y, weight, least=min(15, max(len(x) // 8, 1)))
     return model
 
 
@@ -120,7 +120,7 @@ def score_quality(documents: DataFrame, model: CompressionModel | None, threshol
                   text_col: str = "text", score_col: str = "score", predicted_col: str = "predicted") -> DataFrame:
     """The documents with the probability of being good, and 1 if it reaches ``threshold``, else 0.
 
-    Whole texts are scored. Null and empty texts get the score of a text that tells nothing; so do
+    Whole texts are scored. An empty table gives an empty result. Null and empty texts get the score of a text that tells nothing; so do
     all texts if there is no model. The two columns replace columns of those names.
     """
     limit_text_batches(documents.sparkSession)

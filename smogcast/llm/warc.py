@@ -35,9 +35,13 @@ INDEX = ("sort_key string, page_id long, url string, url_key string, captured_at
 
 
 def _open(path: str):
-    """The file system of a path, and the path within it; any store that pyarrow knows."""
+    """The file system of a path, and the path within it.
+
+    Spark and pyarrow name some stores differently; ``dbfs:`` is mounted on every executor.
+    """
     from pyarrow import fs
 
+    path = re.sub("^s3[an]:", "s3:", re.sub("^dbfs:/+", "/dbfs/", path))
     return fs.FileSystem.from_uri(path) if re.match(r"\w+:/", path) else (fs.LocalFileSystem(), path)
 
 
@@ -230,7 +234,8 @@ def _part_of_run(path: str, low: str, high: str | None) -> Iterator[tuple]:
             s = run.metadata.row_group(i).column(0).statistics
             if s is None or not s.has_min_max or s.max >= low and (high is None or s.min < high):
                 groups.append(i)
-        for batch in run.iter_batches(BATCH_ROWS, groups) if groups else ():
+        columns = [c.split()[0] for c in INDEX.split(", ")]
+        for batch in run.iter_batches(BATCH_ROWS, groups, columns) if groups else ():
             for row in zip(*(column.to_pylist() for column in batch.columns)):
                 if high is not None and row[0] >= high:
                     return
@@ -238,23 +243,40 @@ def _part_of_run(path: str, low: str, high: str | None) -> Iterator[tuple]:
                     yield row[0], row
 
 
-def merge_runs(spark: SparkSession, runs: list[str], cuts: list[str]) -> DataFrame:
-    """Merge sorted run files into one order; partition i holds the keys from cut i-1 up to cut i."""
+def merge_runs(spark: SparkSession, runs: list[str], cuts: list[str], most: int = MAX_RUNS) -> DataFrame:
+    """Merge sorted run files into one order; partition i holds the keys from cut i-1 up to cut i.
+
+    A merge reads at most ``most`` runs. If there are more, each range is first merged in groups of so many,
+    whose results are its runs in the next pass.
+    """
+    groups = [runs[i:i + most] for i in range(0, len(runs), most)]
+    ranges = {part: groups for part in range(len(cuts) + 1)}
+    while any(len(own) > 1 for own in ranges.values()):
+        merged = materialize(_merged(spark, [(part, files) for part, own in ranges.items() for files in own], cuts), "merged-runs")
+        found: dict[int, list[str]] = {part: [] for part in ranges}
+        for r in merged.select("part", F.col("_metadata.file_path").alias("file")).distinct().orderBy("file").collect():
+            found[r["part"]].append(r["file"])
+        ranges = {part: [files[i:i + most] for i in range(0, len(files), most)] for part, files in found.items()}
+    return _merged(spark, [(part, own[0] if own else []) for part, own in ranges.items()], cuts)
+
+
+def _merged(spark: SparkSession, jobs: list[tuple[int, list[str]]], cuts: list[str]) -> DataFrame:
+    """Merge each job's files within its key range; every job is a task, and its rows are in order."""
     lows, highs = ["", *cuts], [*cuts, None]
     columns = [c.split()[0] for c in INDEX.split(", ")]
 
     def merge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in (int(i) for batch in batches for i in batch["id"]):
+        for part, runs in (jobs[int(i)] for batch in batches for i in batch["id"]):
             rows: list[tuple] = []
             for row in LoserTree([_part_of_run(r, lows[part], highs[part]) for r in runs]):
-                rows.append((part, *row))
+                rows.append((*row, part))
                 if len(rows) == 10 * BATCH_ROWS:
-                    yield pd.DataFrame(rows, columns=["part", *columns])
+                    yield pd.DataFrame(rows, columns=[*columns, "part"])
                     rows = []
             if rows:
-                yield pd.DataFrame(rows, columns=["part", *columns])
+                yield pd.DataFrame(rows, columns=[*columns, "part"])
 
-    return spark.range(0, len(lows), 1, len(lows)).mapInPandas(merge, f"part int, {INDEX}")
+    return spark.range(0, len(jobs), 1, len(jobs)).mapInPandas(merge, f"{INDEX}, part int")
 
 
 def capture_index(rows: DataFrame, ranges: int | None = None) -> DataFrame:
@@ -285,6 +307,4 @@ def archive_pages(pages: DataFrame, folder: str | None = None, min_revisit_bytes
     folder = folder or new_table_path(pages.sparkSession, "warc")
     archives = write_archives(pages, folder, min_revisit_bytes, id_col, url_col, html_col, time_col)
     records = read_archives(archives, folder)
-    if archives.count() > MAX_RUNS:
-        records = records.repartition(MAX_RUNS)
     return capture_index(records).drop("sort_key").withColumnRenamed("page_id", id_col)
