@@ -20,6 +20,7 @@ HASH_SEED = 42
 # Buckets of more distinct fingerprints than this are split over several tasks.
 BUCKET_ROWS = 20_000
 SMALL_BUCKET = 32
+SHINGLES_AT_ONCE = 1 << 16  # whose bits are counted together
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -34,9 +35,11 @@ def fingerprint(text: str | None, shingle_words: int) -> int:
     size = min(shingle_words, len(words))
     shingles = map(b" ".join, zip(*(words[i:] for i in range(size))))
     count = len(words) - size + 1
-    hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), dtype=np.uint64, count=count)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(count, 8), axis=1, bitorder="little")
-    majority = 2 * bits.sum(axis=0, dtype=np.int64) > count
+    hashes, ones = map(xxhash.xxh64_intdigest, shingles, repeat(HASH_SEED)), np.zeros(64, dtype=np.int64)
+    for start in range(0, count, SHINGLES_AT_ONCE):
+        part = np.fromiter(hashes, dtype=np.uint64, count=min(SHINGLES_AT_ONCE, count - start))
+        ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    majority = 2 * ones > count
     return int(np.packbits(majority, bitorder="little").view(np.uint64)[0])
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from smogcast.llm import langid, mixing, pii, quality_model, warc
+from smogcast.llm import langid, mixing, pii, quality_model, simhash, warc
 from smogcast.llm.queries import tokenizer_path
 
 PROSE = "The river runs under the old stone bridge and past the market in winter. "
@@ -34,6 +36,17 @@ def test_any_number_of_leading_zeros_in_an_address():
     assert pii.find_spans(f"{zeros}1.1.2.3 and {zeros}256.1.1.1") == [("ip", 0, 5007)]
 
 
+def test_fingerprint_counts_every_shingle(monkeypatch):
+    """The bits of each shingle's hash, counted one by one, whatever the size of the slices."""
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", 7)
+    for text in (PROSE * 3, "One  two\tTHREE", "a b", "É é x\u00a0y z", "w " * 50):
+        words = [w for w in re.split("[ \t-\r]+", re.sub("[A-Z]", lambda m: m[0].lower(), text)) if w]
+        shingles = [" ".join(words[i:i + 3]) for i in range(max(len(words) - 2, 1))]
+        hashes = [xxhash.xxh64_intdigest(s.encode(), 42) for s in shingles]
+        want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+        assert simhash.fingerprint(text, 3) == want
+
+
 @pytest.mark.parametrize("bad", [1, 8])
 def test_a_few_labels_make_a_model(spark, bad):
     texts = [PROSE + str(i) for i in range(30)] + [f"BUY now!!! $$$ cheap {i} " * 4 for i in range(bad + 1)]
