@@ -97,7 +97,7 @@ def holdout_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge penalty grid by cross-validated MAE; the best alpha is refitted on all training rows."""
     train, _ = _parts(spark, data_dir)
-    summary, best, _refit = SEL.grid_search(train, "reg_ridge", "alpha", S.RIDGE_ALPHAS, "mae", maximize=False)
+    summary, best, _refit = SEL.ridge_search(train, S.RIDGE_ALPHAS)
     rows = [(s["value"], s["mae"], s["rmse"], s["r2"], s["value"] == best) for s in summary]
     return spark.createDataFrame(rows, "alpha double, cv_mae double, cv_rmse double, cv_r2 double, best boolean")
 
@@ -169,13 +169,13 @@ def tuning_report(spark: SparkSession, data_dir: str) -> DataFrame:
                 lift = (tuned[m] - default[m]) * (1 if m in higher_better else -1)
             rows.append((model, setting, m, default[m], tuned[m], lift, holdout.get(m)))
 
-    for model, param, grid, metric, maximize, fixed in (
-            ("reg_ridge", "alpha", S.RIDGE_ALPHAS, "mae", False, {}),
-            ("clf_logistic", "c", S.LOGISTIC_CS, "macro_f1", True, {"balanced": True})):
-        summary, best, refit = SEL.grid_search(train, model, param, grid, metric, maximize, fixed=fixed)
-        by_value = {s["value"]: s for s in summary}
-        report(model, f"{param}={best!r}", by_value[1.0], by_value[best],
-               SEL.score(refit, test) if refit.task == "regression" else {})
+    summary, best, refit = SEL.ridge_search(train, S.RIDGE_ALPHAS)
+    by_value = {s["value"]: s for s in summary}
+    scored = M.regression_scores(test.withColumn("prediction", refit.prediction()), "target_aqi", "prediction").first()
+    report("reg_ridge", f"alpha={best!r}", by_value[1.0], by_value[best], scored.asDict())
+    summary, best, _ = SEL.grid_search(train, "clf_logistic", "c", S.LOGISTIC_CS, "macro_f1", True, fixed={"balanced": True})
+    by_value = {s["value"]: s for s in summary}
+    report("clf_logistic", f"c={best!r}", by_value[1.0], by_value[best], {})
     for model, search in (("reg_boost_shallow", regression_boost_search), ("clf_boost_shallow", classification_boost_search)):
         best = search(spark, data_dir).first().asDict()
         metrics = SEL.REGRESSION_METRICS if model.startswith("reg_") else SEL.CLASSIFICATION_METRICS
