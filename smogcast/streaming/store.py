@@ -18,14 +18,18 @@ A merge of new lines touches only the partitions of the days it changes:
    bounded by the calendar), and the days whose halo contains a new winner are affected
    too: a late line can change the CO/O3 values of up to 7 later rows;
 4. the affected days are recomputed from their stored rows plus halos, and every touched
-   partition is rewritten with dynamic partition overwrite.
+   partition is written anew.
 
-Rewriting a partition from freshly computed content is idempotent, so a repeated merge (or
-a re-run micro-batch after a failure) leaves the same rows, none twice.
+Nothing stored is ever overwritten. A merge writes new versions of the partitions it touches and,
+at its very end, one file that names them as current. Until then readers see the versions before, so
+a merge that breaks off loses nothing and leaves nothing visible. Its content follows from the lines
+alone, so a repeated merge (or a re-run micro-batch after a failure) leaves the same rows, none twice.
+Versions that are no longer current stay in storage until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,6 +54,7 @@ from smogcast.sources.readings import conform_readings
 # change any result.
 DEFAULT_BUCKETS = 4
 PARTS = ["bucket", "month"]
+VERSIONS_SCHEMA = "name string, bucket int, month string, version string"
 
 _D = T.DoubleType()
 HOURLY_SCHEMA = T.StructType(
@@ -84,27 +89,39 @@ class StationDayStore:
     def _path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _read(self, name: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self._path(name))
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(VERSIONS_SCHEMA).parquet(self._path("versions"))
+
+    def _read(self, name: str, schema: T.StructType, written: DataFrame | None = None) -> DataFrame:
+        """The current rows of a table; ``written`` names versions that the running merge has added."""
+        named = self._versions() if written is None else self._versions().unionByName(written)
+        # One row for each partition of the layout, so it is small whatever the number of readings.
+        current = named.where(F.col("name") == name).groupBy(*PARTS).agg(F.max("version").alias("version"))
+        stored = self.spark.read.schema(T.StructType([*schema.fields, T.StructField("version", T.StringType())]))
+        return stored.parquet(self._path(name)).join(F.broadcast(current), [*PARTS, "version"], "left_semi").select(
+            *schema.fieldNames())
+
+    def _next_version(self) -> str:
+        """Later merges sort behind earlier ones; an attempt that broke off shares its name with no other."""
+        last = self._versions().agg(F.max("version")).first()[0]
+        return f"{int(last.split('-')[0]) + 1 if last else 1:010d}-{uuid.uuid4().hex}"
+
+    def _named(self, name: str, parts: Sequence[tuple[int, str]], version: str) -> DataFrame:
+        return self.spark.createDataFrame([(name, b, m, version) for b, m in parts], VERSIONS_SCHEMA)
 
     def _part_cols(self, station: str = "station", date: str = "date") -> list:
         return [F.pmod(F.xxhash64(F.col(station)), F.lit(self.buckets)).cast("int").alias("bucket"),
                 F.date_format(F.col(date), "yyyy-MM").alias("month")]
 
-    def _overwrite(self, name: str, df: DataFrame, staged: bool = True) -> None:
-        """Rewrite exactly the partitions present in ``df``. A frame that reads the target is
-        staged first, so the target is never read and written by the same job."""
-        if staged:
-            stage = new_table_path(self.spark, f"stage_{name}")
-            df.write.mode("error").partitionBy(*PARTS).parquet(stage)
-            df = self.spark.read.parquet(stage)
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTS).parquet(self._path(name)))
+    def _add(self, name: str, df: DataFrame, version: str) -> None:
+        """Write the partitions present in ``df`` under a new version."""
+        df.withColumn("version", F.lit(version)).write.mode("append").partitionBy(*PARTS, "version").parquet(self._path(name))
 
     def initialize(self) -> "StationDayStore":
-        """Create the three empty tables (a no-op for tables that already exist)."""
+        """Create the empty tables (a no-op for tables that already exist)."""
         for name, schema in (("hourly", HOURLY_SCHEMA), ("tails", TAILS_SCHEMA), ("station_day", STATION_DAY_SCHEMA)):
-            self.spark.createDataFrame([], schema).write.mode("append").partitionBy(*PARTS).parquet(self._path(name))
+            self._add(name, self.spark.createDataFrame([], schema), "")
+        self.spark.createDataFrame([], VERSIONS_SCHEMA).write.mode("append").parquet(self._path("versions"))
         return self
 
     def station_day(self) -> DataFrame:
@@ -123,6 +140,7 @@ class StationDayStore:
         touched = [(r["bucket"], r["month"]) for r in new.select(*PARTS).distinct().collect()]
         if not touched:
             return 0
+        version = self._next_version()
         old = _in_parts(self._read("hourly", HOURLY_SCHEMA), touched)
         both = old.unionByName(new.select(*HOURLY_SCHEMA.fieldNames()))
         merged = first_line_per_key(both, values=("line_no", "city", "state") + S.POLLUTANTS + tuple(PARTS))
@@ -135,7 +153,8 @@ class StationDayStore:
         winners_path = new_table_path(spark, "batch_winners")
         winners.write.mode("error").parquet(winners_path)
         winners = spark.read.parquet(winners_path)
-        self._overwrite("hourly", merged, staged=False)
+        self._add("hourly", merged, version)
+        written = self._named("hourly", touched, version)
 
         changed_days = winners.select("station", F.to_date("datetime").alias("date")).distinct()
         day_rows = reading_date(merged.drop(*PARTS)).join(changed_days, ["station", "date"], "left_semi")
@@ -159,7 +178,7 @@ class StationDayStore:
         affected = spark.read.parquet(affected_path)
         day_parts = [(r["bucket"], r["month"]) for r in affected.select(*PARTS).distinct().collect()]
 
-        rows = reading_date(_in_parts(self._read("hourly", HOURLY_SCHEMA), day_parts).drop(*PARTS))
+        rows = reading_date(_in_parts(self._read("hourly", HOURLY_SCHEMA, written), day_parts).drop(*PARTS))
         rows = rows.where(F.col("city").isNotNull() & F.col("state").isNotNull()).join(
             affected.select("station", "date"), ["station", "date"], "left_semi")
         day_halo = halos.join(affected.select("station", "date"), ["station", "date"], "left_semi")
@@ -167,13 +186,16 @@ class StationDayStore:
         fresh = fresh.select("*", *self._part_cols())
         kept = _in_parts(self._read("station_day", STATION_DAY_SCHEMA), day_parts).join(
             affected.select("station", "date"), ["station", "date"], "left_anti")
-        self._overwrite("station_day", kept.unionByName(fresh))
+        self._add("station_day", kept.unionByName(fresh), version)
 
         tail_parts = [(r["bucket"], r["month"]) for r in new_tails.select(*PARTS).distinct().collect()]
         kept_tails = _in_parts(self._read("tails", TAILS_SCHEMA), tail_parts).join(
             new_tails.select("station", "date"), ["station", "date"], "left_anti")
-        self._overwrite("tails", kept_tails.unionByName(spark.read.parquet(tails_path).join(
-            new_tails.select("station", "date"), ["station", "date"], "left_semi")))
+        self._add("tails", kept_tails.unionByName(spark.read.parquet(tails_path).join(
+            new_tails.select("station", "date"), ["station", "date"], "left_semi")), version)
+        # From here on the new versions are current, all at once: one file names them.
+        written = written.union(self._named("station_day", day_parts, version)).union(self._named("tails", tail_parts, version))
+        written.coalesce(1).write.mode("append").parquet(self._path("versions"))
         return affected.count()
 
 
