@@ -6,7 +6,7 @@ codegen and can be used in ``select``/``withColumn`` over tables of any size.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -109,7 +109,3 @@ def aqi_category_sql(aqi_sql: str) -> str:
         for name, upper in zip(S.CATEGORIES[:-1], S.CATEGORY_UPPER[:-1])
     )
     return f"(CASE WHEN {aqi_sql} IS NULL THEN NULL {whens} ELSE '{S.CATEGORIES[-1]}' END)"
-
-
-def columns_sql(names: Sequence[str]) -> str:
-    return ", ".join(names)

@@ -22,8 +22,6 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
-    GBTClassifier,
-    OneVsRest,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import vector_to_array

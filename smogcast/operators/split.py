@@ -80,20 +80,6 @@ def fold_assignment(positioned: DataFrame, folds: int = S.CV_FOLDS) -> DataFrame
         "_fold_size", s.cast("bigint"))
 
 
-def fold_frames(train: DataFrame, folds: int = S.CV_FOLDS):
-    """List of ``(fold, fit_rows, valid_rows)`` for expanding-window validation.
-
-    ``fit_rows`` are every position before the fold's first validation position; later rows
-    never train.
-    """
-    assigned = fold_assignment(with_positions(train), folds)
-    out = []
-    for i in range(folds):
-        first = F.col("_fold_start") + F.col("_fold_size") * i
-        fit = assigned.where(F.col("position") < first)
-        valid = assigned.where(F.col("valid_fold") == i)
-        out.append((i, fit, valid))
-    return out
 
 
 def fold_summary(train: DataFrame, folds: int = S.CV_FOLDS) -> DataFrame:
