@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from smogcast.functions import standards as S
 from smogcast.functions.calendar import season_of_month
 from smogcast.functions.labels import category_bands
+from smogcast.operators.correlation import correlations
 from smogcast.operators.quantiles import approx_quantiles, exact_quantiles
 from smogcast.operators.series import city_id
 from smogcast.session import broadcast_if_small
@@ -195,9 +196,13 @@ def eligible_city_rows(station_day: DataFrame, min_days: int = S.MIN_LABELLED_DA
         "station", "city", "state", "date", "aqi", "aqi_bucket")
 
 
+def city_means(eligible: DataFrame, key: str = "city") -> DataFrame:
+    return eligible.groupBy(key).agg(F.avg("aqi").alias("mean_aqi"), F.count(F.lit(1)).cast("bigint").alias("n_days"))
+
+
 def city_ranking(eligible: DataFrame, approximate: bool = False, key: str = "city") -> DataFrame:
     """Mean and median AQI and station-day count per city, dirtiest first (order is presentation)."""
-    means = eligible.groupBy(key).agg(F.avg("aqi").alias("mean_aqi"), F.count(F.lit(1)).cast("bigint").alias("n_days"))
+    means = city_means(eligible, key)
     q = (approx_quantiles if approximate else exact_quantiles)(eligible, "aqi", (0.5,), by=[key])
     out = means.join(q.select(key, F.col("q0").alias("median_aqi")), key, "left")
     return out.select(key, "mean_aqi", "median_aqi", "n_days").orderBy(F.col("mean_aqi").desc(), key)
@@ -208,45 +213,20 @@ def stations_per_city(eligible: DataFrame, key: str = "city") -> DataFrame:
     return g.select(key, "stations", (F.col("stations") > 1).alias("multi_station"))
 
 
-def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS, pairs_per_pass: int = 91) -> DataFrame:
+def correlation_matrix(df: DataFrame, columns: Sequence[str] = CORRELATION_COLUMNS) -> DataFrame:
     """All ordered pairs (a, b): Pearson r over rows where both are non-null, and that row count.
 
-    The co-moments of all unordered pairs come from one aggregate pass (or several passes of
-    ``pairs_per_pass`` pairs); the matrix is mirrored from them, so r(a, b) = r(b, a) exactly
-    and r(a, a) is 1 (or null).
+    Each unordered pair is computed once, so r(a, b) = r(b, a) exactly and r(a, a) is 1 (or null).
     """
-    cols = list(columns)
-    x = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    stats: dict[tuple[int, int], tuple] = {}
-    for start in range(0, len(pairs), pairs_per_pass):
-        chunk = pairs[start:start + pairs_per_pass]
-        aggs = []
-        for i, j in chunk:
-            a, b = cols[i], cols[j]
-            aggs.append(F.regr_count(F.col(b), F.col(a)).alias(f"n_{i}_{j}"))
-            aggs.append((F.regr_sxx(F.col(a), F.col(a)) if i == j else pearson(a, b)).alias(f"r_{i}_{j}"))
-        row = x.agg(*aggs).first()
-        for i, j in chunk:
-            stats[(i, j)] = (row[f"n_{i}_{j}"], row[f"r_{i}_{j}"])
-    out = []
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            n, r = stats[(min(i, j), max(i, j))]
-            n = int(n or 0)
-            if i == j:
-                value = 1.0 if n >= 2 and r is not None and r > 0 else None
-            else:
-                value = r if n >= 2 else None
-            out.append((a, b, value, n))
-    return df.sparkSession.createDataFrame(out, "a string, b string, r double, n bigint")
-
-
-def aqi_drivers(matrix: DataFrame) -> DataFrame:
+    half = correlations(df, {b: columns[:i + 1] for i, b in enumerate(columns)})
+    both_ways = F.explode(F.array_distinct(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+    return half.select(both_ways.alias("pair"), "r", "n").select("pair.a", "pair.b", "r", "n")
+
+
+def aqi_drivers(df: DataFrame, pollutants: Sequence[str] = S.POLLUTANTS) -> DataFrame:
     """Pollutants ranked by signed correlation with AQI (nulls last, ties by name)."""
-    rows = matrix.where((F.col("b") == "aqi") & (F.col("a") != "aqi")).select(F.col("a").alias("pollutant"), "r")
     rank = F.row_number().over(Window.orderBy(F.col("r").desc_nulls_last(), F.col("pollutant")))
-    return rows.select("pollutant", "r", rank.cast("int").alias("rank"))
+    return correlations(df, {"aqi": pollutants}).select(F.col("a").alias("pollutant"), "r").withColumn("rank", rank)
 
 
 def extreme_cities(coverage: DataFrame, ranking: DataFrame, k: int = 10, key: str = "city") -> DataFrame:

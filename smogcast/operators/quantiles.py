@@ -1,123 +1,91 @@
 """Exact quantiles with bounded memory, per group or over a whole column.
 
-An exact percentile aggregate keeps every value of a group in one buffer. Here each
-quantile is first bracketed with ``percentile_approx`` (rank error at most n / accuracy),
-then the rows inside the bracket are counted per distinct value and only that narrow slice
-is gathered per group. The rank is then exact, with linear interpolation between the two
-order statistics around position (n - 1) * p. A bracket that misses its rank (which the
-approximation's guarantee rules out) is widened and the step retried.
+An exact percentile aggregate keeps every value of a group in one buffer. Here the values are never
+gathered. Each becomes a whole number of 64 bits in the same order, and a radix selection finds the
+wanted ranks: four passes count the rows by one digit of 16 bits each, among those rows that share the
+digits found so far. A pass shuffles at most 65,536 counts per task, group and rank, whatever the
+number of rows, and nothing but the number of open ranks reaches the driver.
+
+The value at position (n - 1) * p is interpolated between the two order statistics around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType
+
+from smogcast.session import DEFAULT_BROADCAST_ROWS, materialize
 
 DEFAULT_ACCURACY = 10_000
+DIGIT_BITS = 16
+_LOW_BITS = np.int64(2**63 - 1)
+
+
+def _flip(bits: np.ndarray) -> np.ndarray:
+    """Turn the bits of doubles into whole numbers of the same order, or back."""
+    return np.where(bits < 0, bits ^ _LOW_BITS, bits)
+
+
+@F.pandas_udf(LongType())
+def _ordered(values: pd.Series) -> pd.Series:
+    x = values.to_numpy(np.float64) + 0.0  # makes -0.0 equal 0.0
+    return pd.Series(_flip(np.where(np.isnan(x), np.nan, x).view(np.int64)))
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+@F.pandas_udf(DoubleType())
+def _value(ordered: pd.Series) -> pd.Series:
+    return pd.Series(_flip(ordered.to_numpy(np.int64)).view(np.float64))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Per group of ``by`` (one row without groups): ``n`` and ``q0, q1, ...`` for ``probs``.
 
-    Null values are ignored; a group without values is absent (one row of nulls and
-    ``n = 0`` without groups).
+    Null values are ignored and NaN is the largest value; a group without values is absent (one row of
+    nulls and ``n = 0`` without groups). ``df`` is computed once.
     """
-    by = list(by)
-    k = len(probs)
-    x = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    slack = 2.0 / accuracy
-    for _ in range(6):
-        lows = [max(0.0, p - slack) for p in probs]
-        highs = [min(1.0, p + slack) for p in probs]
-        stats = x.groupBy(*by).agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.percentile_approx("_v", lows, accuracy).alias("_lo"),
-            F.percentile_approx("_v", highs, accuracy).alias("_hi"),
-        )
-        if not by:
-            row = stats.first()
-            if row is None or row["_n"] == 0:
-                spark = df.sparkSession
-                return spark.range(1).select(F.lit(0).cast("bigint").alias("n"),
-                                             *[F.lit(None).cast("double").alias(f"q{i}") for i in range(k)])
-            stats = stats.sparkSession.range(1).select(
-                F.lit(row["_n"]).cast("bigint").alias("_n"),
-                F.array(*[F.lit(float(v)) for v in row["_lo"]]).alias("_lo"),
-                F.array(*[F.lit(float(v)) for v in row["_hi"]]).alias("_hi"))
-            joined = x.select("_v", F.array(*[F.lit(float(v)) for v in row["_lo"]]).alias("_lo"),
-                              F.array(*[F.lit(float(v)) for v in row["_hi"]]).alias("_hi"))
-        else:
-            joined = x.join(stats.select(*by, "_lo", "_hi"), by)
-        result = _resolve(joined, stats, by, probs)
-        if result is not None:
-            return result
-        slack *= 8
-    raise RuntimeError("quantile bracket did not converge")
-
-
-def _resolve(joined: DataFrame, stats: DataFrame, by: list[str], probs: Sequence[float]) -> DataFrame | None:
-    k = len(probs)
-    below = joined.groupBy(*by).agg(*[F.count_if(F.col("_v") < F.col("_lo")[i]).alias(f"_below{i}") for i in range(k)])
-    tagged = joined.select(*by, "_v", F.explode(F.filter(
-        F.sequence(F.lit(0), F.lit(k - 1)),
-        lambda i: (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i]))).alias("_i"))
-    inside = (tagged.groupBy(*by, "_i", "_v").agg(F.count(F.lit(1)).alias("_c"))
-              .groupBy(*by).agg(F.collect_list(F.struct("_i", "_v", "_c")).alias("_in")))
-    if by:
-        out = stats.join(below, by, "left").join(inside, by, "left")
-    else:
-        out = _single(stats, below, inside)
-    picked = []
+    group = F.struct(*by) if by else F.struct(F.lit(0).alias("all"))
+    keys = materialize(df.where(F.col(value).isNotNull()).select(
+        group.alias("group"), _ordered(F.col(value).cast("double")).alias("bits")), "quantile-keys")
+    sides = [(side((F.col("n") - 1) * F.lit(float(p)))).cast("long") for p in probs for side in (F.floor, F.ceil)]
+
+    def digit_at_rank(counts: DataFrame, *together: str) -> DataFrame:
+        """The digit in which each rank falls; ``left`` becomes the rank among the rows that have it."""
+        upto = F.sum("rows").over(Window.partitionBy(*together).orderBy("digit"))
+        found = counts.withColumn("before", upto - F.col("rows"))
+        if "n" not in counts.columns:
+            found = found.withColumn("n", F.sum("rows").over(Window.partitionBy(*together))).withColumn(
+                "rank", F.explode(F.array_distinct(F.array(*sides)))).withColumn("left", F.col("rank"))
+        return found.where((F.col("left") >= F.col("before")) & (F.col("left") < F.col("before") + F.col("rows"))).select(
+            "group", "n", "rank", (F.col("left") - F.col("before")).alias("left"), F.col("digit").alias("prefix"))
+
+    shifts = range(64 - DIGIT_BITS, -1, -DIGIT_BITS)
+    first = keys.groupBy("group", F.shiftright("bits", shifts[0]).alias("digit")).agg(F.count("*").alias("rows"))
+    ranks = materialize(digit_at_rank(first, "group"), "quantile-ranks")
+    few = ranks.count() <= DEFAULT_BROADCAST_ROWS  # later passes have as many ranks as the first
+    for shift in shifts[1:]:
+        rows = keys.select("group", F.shiftright("bits", shift + DIGIT_BITS).alias("prefix"), F.shiftright("bits", shift).alias("digit"))
+        counts = rows.join(F.broadcast(ranks) if few else ranks, ["group", "prefix"]).groupBy(
+            "group", "n", "rank", "left", "digit").agg(F.count("*").alias("rows"))
+        ranks = digit_at_rank(counts, "group", "rank")
+
+    at = lambda side: F.max(F.when(F.col("rank") == side, F.col("value")))
+    ends = ranks.withColumn("value", _value("prefix")).groupBy("group", "n").agg(
+        *(at(side).alias(f"end{i}") for i, side in enumerate(sides)))
+    quantiles = []
     for i, p in enumerate(probs):
-        vals = F.array_sort(F.transform(F.filter(F.coalesce(F.col("_in"), F.array()), lambda s: s["_i"] == i),
-                                        lambda s: F.struct(s["_v"].alias("_v"), s["_c"].alias("_c"))))
-        picked.append(_pick(vals, F.coalesce(F.col(f"_below{i}"), F.lit(0)), F.col("_n"), p).alias(f"_q{i}"))
-    out = out.select(*by, "_n", *picked)
-    failed = out.where(~F.col("_q0.ok") if k == 1 else ~F.aggregate(
-        F.array(*[F.col(f"_q{i}.ok") for i in range(k)]), F.lit(True), lambda a, b: a & b)).limit(1).count()
-    if failed:
-        return None
-    return out.select(*by, F.col("_n").cast("bigint").alias("n"), *[F.col(f"_q{i}.value").alias(f"q{i}") for i in range(k)])
-
-
-def _single(stats: DataFrame, below: DataFrame, inside: DataFrame) -> DataFrame:
-    """Combine three one-row frames side by side (global quantiles)."""
-    b = below.first()
-    ins = inside.first()
-    spark = stats.sparkSession
-    in_col = F.lit(None).cast("array<struct<_i:int,_v:double,_c:bigint>>")
-    if ins is not None and ins["_in"]:
-        in_col = F.array(*[F.struct(F.lit(int(s["_i"])).alias("_i"), F.lit(float(s["_v"])).alias("_v"),
-                                    F.lit(int(s["_c"])).cast("bigint").alias("_c")) for s in ins["_in"]])
-    n = stats.first()["_n"]
-    return spark.range(1).select(F.lit(n).cast("bigint").alias("_n"),
-                                 *[F.lit(b[c] if b is not None else 0).cast("bigint").alias(c) for c in below.columns],
-                                 in_col.alias("_in"))
-
-
-def _pick(values: Column, below: Column, n: Column, p: float) -> Column:
-    """Interpolated quantile from sorted (value, count) pairs that follow ``below`` smaller values."""
-    pos = (n - 1) * F.lit(float(p))
-    r0, r1 = F.floor(pos), F.ceil(pos)
-    frac = pos - r0
-    ends = F.aggregate(
-        values, F.array().cast("array<struct<_v:double,_end:bigint>>"),
-        lambda acc, s: F.concat(acc, F.array(F.struct(
-            s["_v"].alias("_v"),
-            (F.coalesce(F.try_element_at(acc, F.lit(-1))["_end"], below) + s["_c"]).cast("bigint").alias("_end")))),
-        lambda acc: acc,
-    )
-
-    def at(rank: Column) -> Column:
-        return F.get(F.filter(ends, lambda e: e["_end"] > rank), F.lit(0))["_v"]
-
-    v0, v1 = at(r0), at(r1)
-    ok = (below <= r0) & v0.isNotNull() & v1.isNotNull()
-    value = F.when(r0 == r1, v0).otherwise(v0 + (v1 - v0) * frac)
-    return F.struct(F.coalesce(ok, F.lit(False)).alias("ok"), value.alias("value"))
+        low, high, position = F.col(f"end{2 * i}"), F.col(f"end{2 * i + 1}"), (F.col("n") - 1) * F.lit(float(p))
+        between = low + (high - low) * (position - F.floor(position))
+        quantiles.append(F.when(low == high, low).otherwise(between).alias(f"q{i}"))
+    if by:
+        return ends.select(*(F.col("group")[c].alias(c) for c in by), "n", *quantiles)
+    nothing = df.sparkSession.range(1).select(F.lit(0).alias("all"))
+    whole = nothing.join(ends.select(F.col("group.all").alias("all"), "n", *quantiles), "all", "left").drop("all")
+    return whole.fillna(0, "n")
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),

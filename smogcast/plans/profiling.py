@@ -109,13 +109,13 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def aqi_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pollutants ranked by their correlation with AQI."""
     sd = _sd(spark, data_dir)
-    return P.aqi_drivers(P.correlation_matrix(sd.where(sd["aqi"].isNotNull())))
+    return P.aqi_drivers(sd.where(sd["aqi"].isNotNull()))
 
 
 def extreme_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top and bottom ten cities by history length and by mean AQI."""
     sd = _sd(spark, data_dir)
-    return P.extreme_cities(P.city_coverage(sd), P.city_ranking(P.eligible_city_rows(sd)))
+    return P.extreme_cities(P.city_coverage(sd), P.city_means(P.eligible_city_rows(sd)))
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [("d", None)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = (0.25, 0.5, 0.75)
-    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"], accuracy=100).collect()}
+    got = {r["g"]: r for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
     for g in ("a", "b", "c"):
         vals = np.array([v for gg, v in rows if gg == g])
         for i, p in enumerate(probs):
@@ -89,3 +89,13 @@ def test_exact_quantiles_match_numpy(spark):
     assert "d" not in got
     one = exact_quantiles(spark.createDataFrame([(1.0,), (2.0,), (3.0,), (10.0,)], "v double"), "v", (0.5,)).first()
     assert one["q0"] == 2.5 and one["n"] == 4
+
+
+def test_exact_quantiles_of_odd_values(spark):
+    values = [-1e300, -2.5, -0.0, 0.0, 5e-324, 1.0, 1.0000000000000002, 1e300, float("inf")]
+    rows = [(None, v) for v in values] + [("x", -3.0), ("x", -1.0), ("x", None), ("all null", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    probs = [i / 8 for i in range(9)]
+    got = {r["g"]: list(r)[1:] for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    assert got == {None: [9, *values], "x": [2, *(-3 + 2 * p for p in probs)]}
+    assert tuple(exact_quantiles(df.where("g = 'all null'"), "v", (0.5,)).first()) == (0, None)
