@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
 from smogcast.functions.aqi import with_aqi
+from smogcast.operators.hourly import attach_station, first_line_per_key
 
 STATION_DAY_COLUMNS = (
     ("city", "state", "station", "date")
@@ -94,6 +95,14 @@ def _located_days(hourly: DataFrame, counted: tuple[str, ...] = S.INDEX_POLLUTAN
     return daily_values(rolling_daily_max(rows, day_halos(day_tails(rows))), counted)
 
 
+def city_weather(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mean weather per city, state and date from conformed lines: first per station, then over the stations."""
+    kept = first_line_per_key(lines.where(F.col("datetime").isNotNull()), values=S.WEATHER)
+    means = [F.avg(v).alias(v) for v in S.WEATHER]
+    by_station = reading_date(attach_station(kept, catalog)).groupBy("city", "state", "date", "station").agg(*means)
+    return by_station.groupBy("city", "state", "date").agg(*means)
+
+
 def build_station_day(hourly: DataFrame) -> DataFrame:
     """Hourly table → station-day table with AQI and category.
 

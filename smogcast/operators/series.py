@@ -54,6 +54,19 @@ def pool_stations(station_day: DataFrame) -> DataFrame:
     return pooled.select(city_id().alias("city_id"), *CITY_DAY_COLUMNS[1:])
 
 
+def city_bulletin(station_day: DataFrame) -> DataFrame:
+    """Each city's AQI, category and prominent pollutant on every day that has an AQI.
+
+    The values are pooled over the stations of one city and state. The prominent pollutant is the one
+    whose sub-index is the AQI; on ties, the first in the order of the index pollutants.
+    """
+    pooled = station_day.groupBy("city", "state", "date").agg(
+        F.count_distinct("station").alias("stations"), *(F.avg(p).alias(p) for p in S.INDEX_POLLUTANTS))
+    prominent = F.coalesce(*(F.when(F.col(f"si_{p}") == F.col("aqi"), p) for p in S.INDEX_POLLUTANTS))
+    return with_aqi(pooled, keep_sub_indices=True).where(F.col("aqi").isNotNull()).select(
+        "city", "state", "date", "stations", "aqi", "aqi_bucket", prominent.alias("prominent_pollutant"))
+
+
 def labelled_days(pooled: DataFrame) -> DataFrame:
     return pooled.where(F.col("aqi").isNotNull())
 

@@ -1,4 +1,4 @@
-"""How the served ridge model would have done: retrained every month, and for more than a day ahead."""
+"""How the served ridge model would have done: retrained every month, for more than a day ahead, or with weather inputs."""
 
 from __future__ import annotations
 
@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 from smogcast.functions import standards as S
 from smogcast.functions.aqi import aqi_category
 from smogcast.models.base import TARGET, TARGET_BUCKET
+from smogcast.models.prep import fit_preparation
 from smogcast.models.ridge import fit_penalties
 from smogcast.operators import metrics as M
-from smogcast.operators.split import test_rows
-from smogcast.plans.stages import Stages
+from smogcast.operators.daily import city_weather
+from smogcast.operators.split import test_rows, train_rows
+from smogcast.plans.stages import Stages, catalog
 from smogcast.session import materialize
+from smogcast.sources.readings import conform_readings, conform_station_files
+from smogcast.sources.tables import read_table
 
 ALPHA = 1.0
 HORIZONS = range(1, 8)
@@ -85,3 +89,22 @@ def horizon_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         found = list(pool.map(score, HORIZONS))
     return spark.createDataFrame(found, "horizon int, train_rows long, n long, mae double, rmse double, r2 double, "
                                         "persistence_mae double, beats_bar boolean")
+
+
+def features_with_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written feature table with each city-day's mean temperature, humidity and wind, null where unknown."""
+    lines = conform_readings(read_table(spark, data_dir, "readings"), S.WEATHER).unionByName(
+        conform_station_files(read_table(spark, data_dir, "station_files"), values=S.WEATHER))
+    weather = city_weather(lines, catalog(spark, data_dir))
+    return materialize(Stages(spark, data_dir).features().join(weather, ["city", "state", "date"], "left"), "features-weather")
+
+
+def weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hold-out error of the ridge model without and with the weather among its inputs."""
+    rows = features_with_weather(spark, data_dir)
+    train, found = train_rows(rows), []
+    for name, inputs in (("base", S.NUMERIC_INPUTS), ("weather", S.NUMERIC_INPUTS + S.WEATHER)):
+        model = fit_penalties(train, [ALPHA], fit_preparation(train, inputs))[0]
+        scores = M.regression_scores(test_rows(rows).withColumn("prediction", model.prediction()), TARGET, "prediction").first()
+        found.append((name, scores["n"], scores["mae"], scores["rmse"], scores["r2"]))
+    return spark.createDataFrame(found, "inputs string, n long, mae double, rmse double, r2 double")

@@ -1,6 +1,7 @@
 """Conforming the two raw reading sources to one schema.
 
-Both conformers return ``station, datetime, <12 pollutants>, line_no``. ``datetime`` is a
+Both conformers return ``station, datetime, <12 pollutants>, line_no``; other ``values``, such as
+weather readings, can be asked for in place of the pollutants. ``datetime`` is a
 zone-free timestamp parsed strictly as ``yyyy-MM-dd HH:mm:ss``; anything else (junk, other
 layouts, impossible dates) gives null and is dropped by the hourly builder. NaN becomes
 null. Values are not otherwise cleaned: negative readings stay.
@@ -8,6 +9,8 @@ null. Values are not otherwise cleaned: negative readings stay.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,12 +29,12 @@ def nan_to_null(c: Column | str) -> Column:
     return F.when(~F.isnan(c), c).cast("double")
 
 
-def conform_readings(readings: DataFrame) -> DataFrame:
+def conform_readings(readings: DataFrame, values: Sequence[str] = S.POLLUTANTS) -> DataFrame:
     """Delivered readings (one row per line of a station's hourly feed) to the common schema."""
     return readings.select(
         F.col("station"),
         parse_timestamp("from_date").alias("datetime"),
-        *[nan_to_null(p).alias(p) for p in S.POLLUTANTS],
+        *[nan_to_null(v).alias(v) for v in values],
         F.col("line_no").cast("bigint").alias("line_no"),
     )
 
@@ -40,10 +43,10 @@ def header_columns(header: Column) -> list[Column]:
     """The 1-based position of each known raw header in a header line (0 if absent).
 
     Headers are matched by exact name, so files with reordered or missing columns are read
-    correctly; unknown headers (weather, ``To Date``) are ignored.
+    correctly; unknown headers (such as ``To Date``) are ignored.
     """
     names = F.split(header, ",", -1)
-    return [F.array_position(names, F.lit(raw)).cast("int").alias(f"pos_{name}") for raw, name in S.RAW_HEADERS.items()]
+    return [F.array_position(names, F.lit(raw)).cast("int").alias(f"pos_{name}") for raw, name in (S.RAW_HEADERS | S.WEATHER_HEADERS).items()]
 
 
 def header_positions(lines: DataFrame) -> DataFrame:
@@ -63,12 +66,13 @@ def _number(text: Column) -> Column:
     )
 
 
-def conform_station_files(lines: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
+def conform_station_files(lines: DataFrame, broadcast_rows: int | None = None, values: Sequence[str] = S.POLLUTANTS) -> DataFrame:
     """Legacy raw CSV exports (one row per text line) to the common schema; line 1 of each file is its header."""
-    return conform_lines(lines, header_positions(lines), F.col("line_no") > 1, broadcast_rows)
+    return conform_lines(lines, header_positions(lines), F.col("line_no") > 1, broadcast_rows, values)
 
 
-def conform_lines(lines: DataFrame, positions: DataFrame, is_body: Column, broadcast_rows: int | None = None) -> DataFrame:
+def conform_lines(lines: DataFrame, positions: DataFrame, is_body: Column, broadcast_rows: int | None = None,
+                  values: Sequence[str] = S.POLLUTANTS) -> DataFrame:
     """Raw CSV lines to the common schema, given where each file has its columns.
 
     The header positions form a table with one row per file, which is joined to the body lines
@@ -81,6 +85,6 @@ def conform_lines(lines: DataFrame, positions: DataFrame, is_body: Column, broad
     return joined.select(
         F.col("file_name").alias("station"),
         parse_timestamp(_cell(cells, "datetime")).alias("datetime"),
-        *[_number(_cell(cells, p)).alias(p) for p in S.POLLUTANTS],
+        *[_number(_cell(cells, v)).alias(v) for v in values],
         "line_no",
     )

@@ -13,6 +13,7 @@ PAIRS = [
     (ingest, "station_day_aqi", "STATION_DAY_AQI_SQL"),
     (ingest, "station_day_sub_indices", "STATION_DAY_SUB_INDICES_SQL"),
     (ingest, "min_hours_station_day", "MIN_HOURS_STATION_DAY_SQL"),
+    (ingest, "city_bulletin", "CITY_BULLETIN_SQL"),
     (cleaning, "city_day", "CITY_DAY_SQL"),
     (cleaning, "features", "FEATURES_SQL"),
     (cleaning, "quality_report", "QUALITY_REPORT_SQL"),
