@@ -2,10 +2,11 @@
 
 Components are rounded down to integers. A vector has one posting for each component that isn't
 zero. The index of a block of vectors keeps its postings in segments by the size of the component,
-its impact, largest first. A search adds up one segment after another for all its queries. What the
-segments still to come can add to a vector's score is bounded by the length of the part of the
-vector that they hold (Cauchy-Schwarz). The search stops only when this proves that few vectors can
-still belong to the best k; the scores of those are then computed exactly.
+its impact, largest first. A search adds up one segment after another. What the segments still to
+come can add to a vector's score is bounded by the lengths of the vector's part that they hold and of
+the query's components that meet it (Cauchy-Schwarz). The exact scores of the k vectors that lead so
+far are a bar: a vector that can't reach it is out. Each query stops once few vectors are left, and
+their scores are then computed exactly.
 """
 
 from __future__ import annotations
@@ -20,8 +21,8 @@ from pyspark.sql.window import Window
 
 BLOCK = 8192  # vectors in a block of the index, and at most so many queries in a block
 QUERIES_AT_ONCE = 256
-SEGMENTS = 6
-FEW = 0.02  # go on to exact scores once this share of the vectors is left
+SEGMENT_ENDS = (0.6, 0.7, 0.8, 0.9, 1.0)  # the share of all postings up to the end of each segment, at least
+FEW = 0.2  # a query goes on to exact scores once this share of the vectors is left
 EXACT_FLOAT32 = 1 << 24
 
 
@@ -37,46 +38,55 @@ class ImpactIndex:
     ids: np.ndarray
     vectors: np.ndarray
     segments: list[np.ndarray]
-    rest: list[np.ndarray]  # for each segment, the length of each vector's part in later segments
+    rest: list[tuple[np.ndarray, np.ndarray]]  # where later segments have postings, and each vector's length there
+    touched: int = 0  # postings read by all searches so far
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray) -> ImpactIndex:
         order = np.argsort(ids, kind="stable")
         ids, vectors = ids[order], vectors[order]
         size = np.abs(vectors)
-        # Impacts are quantised so that every segment holds about the same share of all squares.
-        values, counts = np.unique(size, return_counts=True)
-        share = np.cumsum((values**2 * counts)[::-1])[::-1]
-        bounds = sorted({float(values[share >= share[0] * k / SEGMENTS][-1]) for k in range(1, SEGMENTS + 1)}, reverse=True)
+        # All postings of one impact lie in one segment.
+        impacts, counts = np.unique(size[size > 0], return_counts=True)
+        share = np.cumsum(counts[::-1])[::-1] / max(counts.sum(), 1)
+        bounds = sorted({float(impacts[share >= end][-1]) for end in SEGMENT_ENDS} if len(impacts) else {1.0}, reverse=True)
         segments, rest, above = [], [], np.inf
         for bound in bounds:
             segments.append(np.where((size >= bound) & (size < above), vectors, 0))
-            rest.append(np.sqrt((np.where(size < bound, vectors, 0).astype(np.float64) ** 2).sum(axis=1)))
+            later = np.where(size < bound, vectors, 0)
+            rest.append(((later != 0).astype(vectors.dtype), np.sqrt((later.astype(np.float64) ** 2).sum(axis=1))))
             above = bound
         return cls(ids, vectors, segments, rest)
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[np.ndarray]:
         """``(query id, id, score)`` columns of the best ``k`` of this block, without the query itself."""
-        lengths = np.sqrt((queries.astype(np.float64) ** 2).sum(axis=1))
-        own = np.searchsorted(self.ids, query_ids)
-        itself = np.flatnonzero((own < len(self.ids)) & (self.ids[np.minimum(own, len(self.ids) - 1)] == query_ids))
-        n, scores, possible = len(self.ids), 0, None
-        for segment, rest in zip(self.segments, self.rest):
-            scores = scores + queries @ segment.T
-            slack = np.outer(lengths, rest).astype(scores.dtype) * (1 + 1e-5) + 1e-3
-            low = scores - slack
-            low[itself, own[itself]] = -np.inf
-            least = np.partition(low, n - k, axis=1)[:, n - k, None] if n > k else np.full((len(queries), 1), -np.inf)
-            possible = scores + slack >= least
-            if possible.mean() <= FEW:
-                break
-        possible[itself, own[itself]] = False
+        n = len(self.ids)
+        scores = np.zeros((len(queries), n), queries.dtype)
+        own = np.minimum(np.searchsorted(self.ids, query_ids), n - 1)
+        itself = np.flatnonzero(self.ids[own] == query_ids)
+        scores[itself, own[itself]] = -np.inf
         found = []
-        for q in range(len(queries)):
-            rows = np.flatnonzero(possible[q])
-            exact = self.vectors[rows].astype(np.float64) @ queries[q].astype(np.float64)
-            best = np.argsort(-exact, kind="stable")[:k]  # rows ascend by id, so ties go to the smaller one
-            found.append((np.full(len(best), query_ids[q]), self.ids[rows[best]], exact[best].astype(np.int64)))
+        for segment, (met, length) in zip(self.segments, self.rest):
+            scores += queries @ segment.T
+            self.touched += len(queries) * np.count_nonzero(segment)
+            last = not length.any()
+            possible = scores > -np.inf
+            if n > k:
+                leading = np.argpartition(scores, n - k, axis=1)[:, n - k:]
+                bar = np.einsum("qkd,qd->qk", self.vectors[leading], queries, dtype=np.float64)
+                bar[np.take_along_axis(scores, leading, axis=1) == -np.inf] = -np.inf
+                reach = scores if last else scores + np.sqrt((queries * queries) @ met.T) * length.astype(scores.dtype) * (1 + 1e-5) + 1e-3
+                possible &= reach >= bar.min(axis=1, keepdims=True)
+            stop = (possible.mean(axis=1) <= FEW) | last
+            for q in np.flatnonzero(stop):
+                rows = np.flatnonzero(possible[q])
+                exact = self.vectors[rows].astype(np.float64) @ queries[q].astype(np.float64)
+                self.touched += np.count_nonzero(self.vectors[rows])
+                best = np.argsort(-exact, kind="stable")[:k]  # rows ascend by id, so ties go to the smaller one
+                found.append((np.full(len(best), query_ids[q]), self.ids[rows[best]], exact[best].astype(np.int64)))
+            query_ids, queries, scores = query_ids[~stop], queries[~stop], scores[~stop]
+            if not len(queries):
+                break
         return [np.concatenate(x) for x in zip(*found)]
 
 
