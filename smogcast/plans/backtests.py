@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,14 +16,17 @@ from smogcast.functions.aqi import aqi_category
 from smogcast.models.base import TARGET, TARGET_BUCKET
 from smogcast.models.prep import fit_preparation
 from smogcast.models.ridge import fit_penalties
+from smogcast.models.selection import folds
 from smogcast.operators import metrics as M
 from smogcast.operators.daily import city_weather
 from smogcast.operators.split import test_rows, train_rows
 from smogcast.plans.stages import Stages, catalog
-from smogcast.session import materialize
+from smogcast.session import materialize, new_table_path
 from smogcast.sources.readings import conform_readings, conform_station_files
 from smogcast.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 ALPHA = 1.0
 HORIZONS = range(1, 8)
 FITS_AT_ONCE = 8
@@ -108,3 +114,77 @@ def weather_gain(spark: SparkSession, data_dir: str) -> DataFrame:
         scores = M.regression_scores(test_rows(rows).withColumn("prediction", model.prediction()), TARGET, "prediction").first()
         found.append((name, scores["n"], scores["mae"], scores["rmse"], scores["r2"]))
     return spark.createDataFrame(found, "inputs string, n long, mae double, rmse double, r2 double")
+
+
+def intervals(features: DataFrame, covered_tenths: int = 9) -> DataFrame:
+    """Each hold-out forecast of the ridge model with a range that should hold so many tenths of the outcomes.
+
+    Its half width is an order statistic of the errors that models of the validation folds made in the same
+    city, none of which saw the rows they are measured on. Cities with too few errors have no range. A city
+    has at most one error a day, so ranking them takes little memory.
+    """
+    train = train_rows(features)
+    model = fit_penalties(train, [ALPHA])[0]
+    if not model.rows:
+        return features.limit(0).select("city_id", "date", *(F.lit(None).cast("double").alias(c) for c in ("prediction", "lower", "upper")),
+                                        F.lit(None).cast("boolean").alias("covered"))
+
+    def errors(fold: tuple) -> DataFrame:
+        _, fit_rows, valid = fold
+        return valid.select("city_id", F.abs(F.col(TARGET) - fit_penalties(fit_rows, [ALPHA])[0].prediction()).alias("error"))
+
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        measured = reduce(DataFrame.union, pool.map(errors, folds(train))).where(F.col("error").isNotNull())
+    city = Window.partitionBy("city_id")
+    ranked = measured.select("city_id", "error", F.row_number().over(city.orderBy("error")).alias("rank"), F.count("*").over(city).alias("m"))
+    widths = ranked.where(F.col("rank") == F.ceil(F.lit(covered_tenths) * (F.col("m") + 1) / 10)).select("city_id", F.col("error").alias("width"))
+    rows = test_rows(features).withColumn("prediction", model.prediction()).join(widths, "city_id", "left")
+    lower, upper = F.col("prediction") - F.col("width"), F.col("prediction") + F.col("width")
+    return rows.select("city_id", "date", "prediction", lower.alias("lower"), upper.alias("upper"), F.col(TARGET).between(lower, upper).alias("covered"))
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, coverage_to: str | None = None) -> DataFrame:
+    """A 90% range around each hold-out forecast, and whether the outcome lies in it.
+
+    The covered share of each city is written to the new folder ``coverage_to``, by default one in the shared
+    working folder that the log names.
+    """
+    found = materialize(intervals(Stages(spark, data_dir).features()), "forecast_intervals")
+    path = coverage_to or new_table_path(spark, "interval_coverage")
+    found.groupBy("city_id").agg(F.count("covered").alias("n"), F.avg(F.col("covered").cast("int")).alias("covered_share")).write.parquet(path)
+    log.info("share of outcomes within their range per city written to %s", path)
+    return found
+
+
+def _own_model_error(rows: pd.DataFrame) -> pd.DataFrame:
+    """One city's hold-out error under a ridge model of its own rows, prepared as for all cities together."""
+    trains = rows["trains"].to_numpy()
+    error = None
+    if trains.any() and not trains.all():
+        x = rows[list(S.NUMERIC_INPUTS)].astype(float)
+        x = x.loc[:, x[trains].notna().any()]
+        x = x.fillna(x[trains].median())
+        fit = x[trains]
+        x = (x - fit.mean()) / fit.std(ddof=0).where(fit.max() > fit.min(), 1.0)
+        seasons = [rows["season"] == s for s in sorted(rows["season"][trains].dropna().unique())]
+        x, y = np.column_stack([x, *seasons]).astype(float), rows[TARGET].to_numpy(float)
+        mean = x[trains].mean(axis=0)
+        centred, level = x[trains] - mean, y[trains].mean()
+        weights = np.linalg.solve(centred.T @ centred + ALPHA * np.eye(x.shape[1]), centred.T @ (y[trains] - level))
+        error = float(np.abs((x[~trains] - mean) @ weights + level - y[~trains]).mean())
+    return pd.DataFrame({"city_id": rows["city_id"].iloc[:1], "train_rows": trains.sum(), "own_mae": pd.Series([error], rows.index[:1], float)})
+
+
+def per_city_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city with hold-out rows: the error of the model for all cities, of one for this city alone, and of persistence.
+
+    A city has at most one row a day, so each city's model is fitted by one task.
+    """
+    features = Stages(spark, data_dir).features()
+    pooled = fit_penalties(train_rows(features), [ALPHA])[0]
+    error = lambda prediction: F.avg(F.abs(F.col(TARGET) - prediction))
+    scores = test_rows(features).groupBy("city_id").agg(
+        F.count("*").alias("n"), error(pooled.prediction()).alias("pooled_mae"), error(F.col("aqi")).alias("persistence_mae"))
+    own = features.select("city_id", "season", TARGET, *S.NUMERIC_INPUTS, (F.col("date") < F.lit(S.CUTOFF_DATE)).alias("trains")).groupBy(
+        "city_id").applyInPandas(_own_model_error, "city_id string, train_rows long, own_mae double")
+    return scores.join(own, "city_id").select("city_id", "train_rows", "n", "pooled_mae", "own_mae", "persistence_mae")
