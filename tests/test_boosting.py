@@ -62,3 +62,9 @@ def test_fits_share_a_table_whatever_its_size(spark):
     assert [g.trees for g in in_one_task] == [g.trees for g in in_passes]
     assert all(g.seconds > 0 for g in in_one_task)
     assert [len(g.trees) for g in in_one_task] == [4, 12, 3, 12]
+
+
+def test_one_task_grows_all_rounds_of_a_middling_table(spark):
+    day = np.arange(60_000)
+    found = grow(_rows(spark, day[:, None] % 50, day % 50), [Settings(rounds=2, depth=3)], [[0.0]], 1)[0]
+    assert found.seconds is not None and len(found.trees) == 2
