@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
-from smogcast.models import forest
+from smogcast.models import forest, persistence
 from smogcast.models.prep import Preparation
 
 
@@ -44,3 +44,13 @@ def test_nodes_too_large_for_one_task_are_split_alike(spark):
     assert [len(t.feature) for t in whole["tops"]] == [1] * 4
     assert all(len(t.feature) > 5 for t in parted["tops"])
     np.testing.assert_allclose(_predicted(parted, prep, rows), _predicted(whole, prep, rows))
+
+
+def test_a_saved_forest_predicts_the_same(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(80, 2))
+    rows, prep = _days(spark, x, x[:, 0])
+    model = forest.grow(rows, prep, F.col("y"), F.lit(1.0), forest.Settings(2, 2, 2, 0, True, 7), task_rows=30)
+    fitted = forest.Fitted("reg_forest", "regression", prep, model, predict_fn=forest.predict)
+    again = persistence.load(spark, persistence.save(fitted, spark, str(tmp_path / "forest")))
+    assert _predicted(again.model, again.prep, rows) == _predicted(model, prep, rows)
