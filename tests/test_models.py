@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
-from smogcast.models import base, roster
+from smogcast.models import base, persistence, roster
 from smogcast.models.prep import fit_preparation
 from smogcast.operators.features import FEATURE_COLUMNS
 
@@ -139,6 +139,20 @@ def test_lasso_and_elastic_net_match_coordinate_descent(spark, split, name, l1,
     assert np.allclose(got, xt @ w + b, atol=1e-3)
 
 
+@pytest.mark.parametrize("name", ["reg_lasso", "reg_elastic_net"])
+def test_lasso_and_elastic_net_take_few_passes_and_can_be_saved(spark, split, tmp_path, name):
+    train, test = split
+    prep = fit_preparation(train)
+    spark.sparkContext.setJobGroup(f"fit {name}", "")
+    try:
+        fitted = roster.fit(name, train, prep=prep)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"fit {name}")) <= 5
+    loaded = persistence.load(spark, persistence.save(fitted, spark, str(tmp_path / name)))
+    assert _predictions(loaded, test) == _predictions(fitted, test)
+
+
 def test_knn_matches_brute_force_with_ties(spark, split):
     train, test = split
     prep = fit_preparation(train)
