@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from smogcast.functions import standards as S
-from smogcast.models import base, persistence, roster
+from smogcast.models import base, persistence, roster, selection
 from smogcast.models.prep import fit_preparation
 from smogcast.operators.features import FEATURE_COLUMNS
 
@@ -241,6 +241,19 @@ def test_linear_svm_is_optimal(spark, split):
         assert np.abs(grad).max() < 1e-4 * max(1.0, np.abs(wc).max() * len(x))
 
 
+def test_classifiers_are_scored_together(split, monkeypatch):
+    train, test = split
+    calls, scores = [], selection.M.classification_scores
+    monkeypatch.setattr(selection.M, "classification_scores", lambda *a: calls.append(a) or scores(*a))
+    names = ["clf_gaussian_nb", "clf_linear_svm"]
+    found = selection.fit_and_score(train, test, [selection.Candidate(n, n) for n in names])
+    assert len(calls) == 1
+    rows = test.count()
+    for name, result in zip(names, found):
+        got = roster.fit(name, train).predict(test).where("predicted_bucket = target_bucket").count()
+        assert (result["label"], result["n"], result["accuracy"]) == (name, rows, pytest.approx(got / rows))
+
+
 def test_tree_fits_training_rows(spark, split):
     train, _ = split
     fitted = roster.fit("clf_tree", train, balanced=False)
