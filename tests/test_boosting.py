@@ -5,7 +5,7 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 
-from smogcast.models.boosting import DEPTHWISE, SHALLOW, Settings, grow, score_rows
+from smogcast.models.boosting import BINS, DEPTHWISE, SHALLOW, Settings, _cell_sums, _gradients, grow, score_rows
 
 
 def _rows(spark, x, y, data=0):
@@ -68,3 +68,18 @@ def test_one_task_grows_all_rounds_of_a_middling_table(spark):
     day = np.arange(60_000)
     found = grow(_rows(spark, day[:, None] % 50, day % 50), [Settings(rounds=2, depth=3)], [[0.0]], 1)[0]
     assert found.seconds is not None and len(found.trees) == 2
+
+
+def test_sums_by_bin_are_exact_for_any_weights_and_only_for_allowed_inputs():
+    rng = np.random.default_rng(9)
+    bins = rng.integers(0, BINS, (500, 3)).astype(np.uint8)
+    groups = [np.arange(0, 200), np.arange(0, 0), np.arange(300, 500)]
+    for weight in (1.0, 2.0**30):  # the large weight leaves no room for the row count beside the sum
+        gradients = np.stack(_gradients(rng.normal(size=(500, 2)), rng.integers(0, 2, 500), np.full(500, weight)))[:, :, 0]
+        found = _cell_sums(groups, bins, gradients, np.array([True, False, True]))
+        expected = np.zeros((3, 3, 3, BINS))
+        for slot, rows in enumerate(groups):
+            for j in (0, 2):
+                for i, values in enumerate((*gradients[:, rows], 1)):
+                    np.add.at(expected[i, slot, j], bins[rows, j], values)
+        np.testing.assert_array_equal(found, expected)
