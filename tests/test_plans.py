@@ -7,6 +7,7 @@ import re
 from smogcast.plans.stages import Stages
 from smogcast.operators.daily import build_station_day
 from smogcast.operators.features import add_features
+from smogcast.operators.hourly import first_line_per_key
 from smogcast.operators.series import city_day_steps
 
 
@@ -41,3 +42,12 @@ def test_scan_is_pruned_and_filtered(spark, sf001):
     assert re.search(r"PartitionFilters: \[[^\]]*year[^\]]*2018", plan), plan
     assert "ReadSchema: struct<station:string,date:date,pm25:double>" in plan
 
+
+def test_first_lines_collapse_before_the_shuffle_without_a_hash_table(spark):
+    rows = spark.createDataFrame([("a", 1, 2, 5.0, 4.0), ("a", 1, 1, None, 3.0), ("b", 1, 7, 1.0, None)],
+                                 "station string, datetime int, line_no int, pm25 double, co double")
+    first = first_line_per_key(rows, values=("pm25", "co"))
+    plan = _plan(first)
+    assert "Aggregate" not in plan
+    assert "WindowGroupLimit" in plan[plan.index("Exchange"):], plan
+    assert sorted(map(tuple, first.collect())) == [("a", 1, None, 3.0), ("b", 1, 1.0, None)]
